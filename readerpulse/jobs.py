@@ -339,3 +339,44 @@ def enriched_events(spark: SparkSession, root: str) -> DataFrame:
     out = lake.output_path("fact/enriched_events")
     write_table(lake.fact(), out)
     return spark.read.parquet(out)
+
+
+# Incremental maintenance ----------------------------------------------------
+
+def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed event files one run per file, in landing order, into a new clean table."""
+    from readerpulse.incremental import IncrementalEvents
+    from readerpulse.session import run_dir
+    lake = Lake(spark, root)
+    table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), run_dir(spark, "incremental-events"))
+    return table.run_all(files_per_run=1)
+
+
+def upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed user files one run per file into a new clean users table."""
+    from readerpulse.incremental import IncrementalUsers
+    from readerpulse.session import run_dir
+    lake = Lake(spark, root)
+    table = IncrementalUsers(spark, lake.raw_users(), lake.landed_files(), run_dir(spark, "upsert-users"))
+    return table.run_all(files_per_run=1)
+
+
+def upsert_content(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed article files one run per file into a new clean content table."""
+    from readerpulse.incremental import IncrementalContent
+    from readerpulse.session import run_dir
+    lake = Lake(spark, root)
+    table = IncrementalContent(spark, lake.raw_content(), lake.landed_files(), run_dir(spark, "upsert-content"))
+    return table.run_all(files_per_run=1)
+
+
+def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily active device report current while event files merge one per run."""
+    from readerpulse.incremental import IncrementalDailyActive, IncrementalEvents
+    from readerpulse.session import run_dir
+    lake = Lake(spark, root)
+    state = run_dir(spark, "incremental-dau")
+    table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
+    report = IncrementalDailyActive(spark, table, f"{state}/dau")
+    table.run_all(files_per_run=1, after_run=report.update)
+    return report.report()
