@@ -380,3 +380,26 @@ def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     report = IncrementalDailyActive(spark, table, f"{state}/dau")
     table.run_all(files_per_run=1, after_run=report.update)
     return report.report()
+
+
+# Models ---------------------------------------------------------------------
+
+def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.plans import models
+    return models.category_transition_stationary(Lake(spark, root).fact(with_users=False))
+
+
+def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.plans import models
+    return models.churn_propensity(Lake(spark, root).fact())
+
+
+def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.plans import models
+    lake = Lake(spark, root)
+    return models.content_recommendations(lake.events(), lake.content())
+
+
+def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
+    from readerpulse.plans import models
+    return models.engagement_segments(Lake(spark, root).fact(with_users=False))
