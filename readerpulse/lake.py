@@ -24,11 +24,17 @@ class Lake:
     """Raw and clean tables of the data folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> None:
+                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, stored: str | None = None) -> None:
+        """``stored`` names the output folder of a refresh; when given, clean
+        tables and the fact are read from it instead of derived from raw."""
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_broadcast_bytes = max_broadcast_bytes
+        self.stored = stored.rstrip("/") if stored else None
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.stored}/{name}") if self.stored else None
 
     # Raw landing
     def raw(self, dataset: str) -> DataFrame:
@@ -51,16 +57,25 @@ class Lake:
 
     # Clean tables
     def users(self) -> DataFrame:
-        return cleaning.clean_users(self.raw_users())
+        stored = self._stored("clean_users")
+        return stored if stored is not None else cleaning.clean_users(self.raw_users())
 
     def events(self) -> DataFrame:
-        return cleaning.clean_events(self.raw_events())
+        stored = self._stored("clean_events")
+        return stored if stored is not None else cleaning.clean_events(self.raw_events())
 
     def content(self) -> DataFrame:
-        return cleaning.clean_content(self.raw_content())
+        stored = self._stored("clean_content")
+        return stored if stored is not None else cleaning.clean_content(self.raw_content())
 
     def fact(self, with_users: bool = True, with_content: bool = True) -> DataFrame:
-        """The event fact; leave out a dimension that the report does not read."""
+        """The event fact; leave out a dimension that the report does not read.
+
+        A stored fact is read whole (its columns are pruned by the scan).
+        """
+        stored = self._stored("enriched_events")
+        if stored is not None:
+            return stored
         return enrich(self.events(), self.users() if with_users else None,
                       self.content() if with_content else None, self.max_broadcast_bytes)
 

@@ -133,3 +133,15 @@ def test_registered_incremental_jobs_equal_batch(spark, data_dir):
     assert same_rows(jobs.upsert_content(spark, folder).collect(), jobs.clean_content(spark, folder).collect())
     assert same_rows(jobs.incremental_daily_active_users(spark, folder).collect(),
                      jobs.daily_active_users(spark, folder).collect())
+
+
+def test_reports_from_stored_refresh_equal_reports_from_raw(spark, landing):
+    from readerpulse.pipeline import refresh
+    from readerpulse.plans import combined, lifecycle
+    from readerpulse.schemas import DATASET_TABLES
+    from readerpulse.sources.tables import raw_table_path
+    out = tempfile.mkdtemp(prefix="refresh-")
+    refresh(spark, {d: raw_table_path(landing, t) for d, t in DATASET_TABLES.items()}, out)
+    raw, stored = Lake(spark, landing), Lake(spark, landing, stored=out)
+    for report in (combined.funnel_by_platform, lifecycle.category_churn, lifecycle.retention_all_windows):
+        assert same_rows(report(stored.fact()).collect(), report(raw.fact()).collect())
