@@ -403,3 +403,113 @@ def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
     from readerpulse.plans import models
     return models.engagement_segments(Lake(spark, root).fact(with_users=False))
+
+
+# Sources, sinks and single cleaning steps ----------------------------------
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Land raw events as header CSV part files and scan them back as text."""
+    from readerpulse.schemas import raw_schema
+    from readerpulse.sources.tables import read_raw_csv, write_raw_csv
+    lake = Lake(spark, root)
+    out = lake.output_path("csv/app_events")
+    write_raw_csv(lake.raw_events(), out)
+    return read_raw_csv(spark, out, [f.name for f in raw_schema("Event").fields])
+
+
+def sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Expose raw, clean and fact tables as SQL views and count each view's rows in SQL."""
+    from readerpulse.sources.tables import register_views
+    lake = Lake(spark, root)
+    names = register_views(spark, {
+        "raw_users": lake.raw_users(), "raw_events": lake.raw_events(), "raw_content": lake.raw_content(),
+        "clean_users": lake.users(), "clean_events": lake.events(), "clean_content": lake.content(),
+        "enriched_events": lake.fact()})
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}" for n in names))
+
+
+def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean users snapshot twice to one location; the second replaces the first."""
+    from readerpulse.sources.tables import read_table
+    lake = Lake(spark, root)
+    out = lake.output_path("snapshots/users")
+    write_table(lake.users(), out)
+    write_table(lake.users(), out)
+    return read_table(spark, out)
+
+
+def parquet_repartitioned(spark: SparkSession, root: str, files: int = 5) -> DataFrame:
+    """Write the clean events snapshot in ``files`` files and report the files and rows written."""
+    from pyspark.sql import functions as F
+    lake = Lake(spark, root)
+    out = lake.output_path("snapshots/events")
+    write_table(lake.events(), out, files=files)
+    stored = spark.read.parquet(out)
+    return stored.agg(F.count_distinct("_metadata.file_path").alias("files"), F.count(F.lit(1)).alias("rows"))
+
+
+def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read a written clean table back, projecting and filtering in the scan."""
+    from pyspark.sql import functions as F
+    lake = Lake(spark, root)
+    out = lake.output_path("snapshots/scan_events")
+    write_table(lake.events(), out)
+    return spark.read.parquet(out).where(F.col("eventname") == "Opened").select("deviceid", "content_id", "event_ts")
+
+
+def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """All columns of five raw event rows."""
+    return quality.raw_table_preview(Lake(spark, root).raw_events())
+
+
+def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events with a device and an article."""
+    from readerpulse.operators import cleaning
+    return cleaning.require_keys(Lake(spark, root).raw_events(), ["deviceid", "content_id"])
+
+
+def filter_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events whose name is exactly one of the valid event names."""
+    from readerpulse.operators import cleaning
+    from readerpulse.schemas import VALID_EVENT_NAMES
+    return cleaning.keep_values(Lake(spark, root).raw_events(), "eventname", VALID_EVENT_NAMES)
+
+
+def lenient_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events with time spent as a double; unreadable text becomes NULL."""
+    from readerpulse.functions.parsing import lenient_double
+    raw = Lake(spark, root).raw_events()
+    return raw.withColumn("timespent", lenient_double("timespent"))
+
+
+def epoch_millis_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events with their event time read from epoch milliseconds."""
+    from readerpulse.functions.parsing import epoch_millis_timestamp
+    raw = Lake(spark, root).raw_events()
+    return raw.withColumn("event_ts", epoch_millis_timestamp("eventtimestamp"))
+
+
+def normalize_case(spark: SparkSession, root: str) -> DataFrame:
+    """Raw device records with the platform upper-cased."""
+    from readerpulse.operators import cleaning
+    return cleaning.uppercase(Lake(spark, root).raw_users(), ["platform"])
+
+
+def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Raw device records with missing campaign and district filled."""
+    from readerpulse.operators import cleaning
+    from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT
+    return cleaning.fill_defaults(Lake(spark, root).raw_users(),
+                                  {"campaign_id": ORGANIC_CAMPAIGN, "district": UNKNOWN_DISTRICT})
+
+
+def split_to_array(spark: SparkSession, root: str) -> DataFrame:
+    """Raw articles with their category list split on the pipe."""
+    from readerpulse.operators import cleaning
+    return cleaning.split_list(Lake(spark, root).raw_content(), "categories", "categories_array")
+
+
+def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """One raw device record per device: the earliest install date, then the smallest other columns."""
+    from readerpulse.operators import cleaning
+    return cleaning.pick_users(cleaning.typed_users(Lake(spark, root).raw_users()))

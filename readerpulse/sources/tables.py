@@ -32,12 +32,26 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
     No schema inference: a full pass over the data to guess types would be
     both slow and lossy. Empty fields read as NULL.
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if columns:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     return reader.csv(path)
 
 
+def write_raw_csv(df: DataFrame, path: str) -> None:
+    """Write text columns as header CSV part files, spaces kept (an empty value reads back as NULL)."""
+    (df.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
+    """Expose each DataFrame to SQL under its name; returns the names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table snapshot."""
     return spark.read.parquet(path)
