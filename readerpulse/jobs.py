@@ -2,8 +2,9 @@
 
 The data folder holds the raw landing (``app_users``, ``app_events``,
 ``articles`` and the ``landed_files`` manifest). Each job derives the clean
-tables it needs and runs one report; jobs that the contract says must write
-a table write it as a Parquet snapshot and return the written table.
+tables it needs and runs one report; jobs that produce a table (clean tables,
+the fact, quarantined rows) write it as a Parquet snapshot and return the
+written table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readerpulse.lake import Lake
+from readerpulse.operators.enrich import enrich
 from readerpulse.operators import quality
 from readerpulse.plans import approx, combined, content, events, lifecycle, users
 from readerpulse.sources.tables import write_table
@@ -238,11 +240,12 @@ def cohort_activity_matrix(spark: SparkSession, root: str) -> DataFrame:
 # Approximate ----------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_daily_active_users(Lake(spark, root).events())
+    return approx.approx_daily_active_users(Lake(spark, root).event_rows())
 
 
 def approx_devices_per_category(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_devices_per_category(Lake(spark, root).fact(with_users=False))
+    lake = Lake(spark, root)
+    return approx.approx_devices_per_category(enrich(lake.event_rows(), None, lake.content()))
 
 
 def timespent_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readerpulse.functions.parsing import epoch_millis_timestamp
 from readerpulse.operators import cleaning
 from readerpulse.operators.enrich import enrich
 from readerpulse.operators.joins import DEFAULT_BROADCAST_BYTES
@@ -64,6 +65,19 @@ class Lake:
         stored = self._stored("clean_events")
         return stored if stored is not None else cleaning.clean_events(self.raw_events())
 
+    def event_rows(self) -> DataFrame:
+        """Valid events with their time, before copies of a key are merged.
+
+        For reports that only look at distinct values or extremes (distinct
+        devices per day, first and last times), merging copies changes
+        nothing, so they can skip the merge and its shuffle.
+        """
+        stored = self._stored("clean_events")
+        if stored is not None:
+            return stored
+        return cleaning.typed_events(self.raw_events()).withColumn(
+            "event_ts", epoch_millis_timestamp("eventtimestamp"))
+
     def content(self) -> DataFrame:
         stored = self._stored("clean_content")
         return stored if stored is not None else cleaning.clean_content(self.raw_content())

@@ -1,4 +1,7 @@
-"""Cleaning rules on small hand-built rows, odd cases included."""
+"""Cleaning rules on small hand-built rows, odd cases included.
+
+All rows here are made up for the tests.
+"""
 
 import datetime
 
