@@ -47,7 +47,13 @@ def test_shuffle_join_fallback_gives_the_same_fact(spark, data_dir):
     from readerpulse.lake import Lake
     from tests.compare import same_rows
     folder = f"{data_dir}/odd"
-    big = Lake(spark, folder, max_broadcast_bytes=0).fact()
-    plan = _plan(big)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    assert same_rows(big.collect(), Lake(spark, folder).fact().collect())
+    expected = Lake(spark, folder).fact().collect()
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = Lake(spark, folder, max_broadcast_bytes=0).fact()
+        plan = _plan(big)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert same_rows(big.collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
