@@ -10,12 +10,22 @@ written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from readerpulse.functions.parsing import epoch_millis_timestamp, lenient_double
+from readerpulse.incremental import (
+    IncrementalContent,
+    IncrementalDailyActive,
+    IncrementalEvents,
+    IncrementalUsers,
+)
 from readerpulse.lake import Lake
+from readerpulse.operators import cleaning, quality
 from readerpulse.operators.enrich import enrich
-from readerpulse.operators import quality
-from readerpulse.plans import approx, combined, content, events, lifecycle, users
-from readerpulse.sources.tables import write_table
+from readerpulse.plans import approx, combined, content, events, lifecycle, models, users
+from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT, VALID_EVENT_NAMES, raw_schema
+from readerpulse.session import run_dir
+from readerpulse.sources.tables import read_raw_csv, read_table, register_views, write_raw_csv, write_table
 
 # Acquisition ----------------------------------------------------------------
 
@@ -348,8 +358,6 @@ def enriched_events(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landed event files one run per file, in landing order, into a new clean table."""
-    from readerpulse.incremental import IncrementalEvents
-    from readerpulse.session import run_dir
     lake = Lake(spark, root)
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), run_dir(spark, "incremental-events"))
     return table.run_all(files_per_run=1)
@@ -357,8 +365,6 @@ def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landed user files one run per file into a new clean users table."""
-    from readerpulse.incremental import IncrementalUsers
-    from readerpulse.session import run_dir
     lake = Lake(spark, root)
     table = IncrementalUsers(spark, lake.raw_users(), lake.landed_files(), run_dir(spark, "upsert-users"))
     return table.run_all(files_per_run=1)
@@ -366,8 +372,6 @@ def upsert_users(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_content(spark: SparkSession, root: str) -> DataFrame:
     """Merge the landed article files one run per file into a new clean content table."""
-    from readerpulse.incremental import IncrementalContent
-    from readerpulse.session import run_dir
     lake = Lake(spark, root)
     table = IncrementalContent(spark, lake.raw_content(), lake.landed_files(), run_dir(spark, "upsert-content"))
     return table.run_all(files_per_run=1)
@@ -375,8 +379,6 @@ def upsert_content(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Keep the daily active device report current while event files merge one per run."""
-    from readerpulse.incremental import IncrementalDailyActive, IncrementalEvents
-    from readerpulse.session import run_dir
     lake = Lake(spark, root)
     state = run_dir(spark, "incremental-dau")
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
@@ -388,23 +390,19 @@ def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------
 
 def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:
-    from readerpulse.plans import models
     return models.category_transition_stationary(Lake(spark, root).fact(with_users=False))
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
-    from readerpulse.plans import models
     return models.churn_propensity(Lake(spark, root).fact())
 
 
 def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    from readerpulse.plans import models
     lake = Lake(spark, root)
     return models.content_recommendations(lake.events(), lake.content())
 
 
 def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
-    from readerpulse.plans import models
     return models.engagement_segments(Lake(spark, root).fact(with_users=False))
 
 
@@ -412,8 +410,6 @@ def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Land raw events as header CSV part files and scan them back as text."""
-    from readerpulse.schemas import raw_schema
-    from readerpulse.sources.tables import read_raw_csv, write_raw_csv
     lake = Lake(spark, root)
     out = lake.output_path("csv/app_events")
     write_raw_csv(lake.raw_events(), out)
@@ -422,7 +418,6 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_views(spark: SparkSession, root: str) -> DataFrame:
     """Expose raw, clean and fact tables as SQL views and count each view's rows in SQL."""
-    from readerpulse.sources.tables import register_views
     lake = Lake(spark, root)
     names = register_views(spark, {
         "raw_users": lake.raw_users(), "raw_events": lake.raw_events(), "raw_content": lake.raw_content(),
@@ -433,7 +428,6 @@ def sql_views(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean users snapshot twice to one location; the second replaces the first."""
-    from readerpulse.sources.tables import read_table
     lake = Lake(spark, root)
     out = lake.output_path("snapshots/users")
     write_table(lake.users(), out)
@@ -443,7 +437,6 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_repartitioned(spark: SparkSession, root: str, files: int = 5) -> DataFrame:
     """Write the clean events snapshot in ``files`` files and report the files and rows written."""
-    from pyspark.sql import functions as F
     lake = Lake(spark, root)
     out = lake.output_path("snapshots/events")
     write_table(lake.events(), out, files=files)
@@ -453,7 +446,6 @@ def parquet_repartitioned(spark: SparkSession, root: str, files: int = 5) -> Dat
 
 def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read a written clean table back, projecting and filtering in the scan."""
-    from pyspark.sql import functions as F
     lake = Lake(spark, root)
     out = lake.output_path("snapshots/scan_events")
     write_table(lake.events(), out)
@@ -467,52 +459,42 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with a device and an article."""
-    from readerpulse.operators import cleaning
     return cleaning.require_keys(Lake(spark, root).raw_events(), ["deviceid", "content_id"])
 
 
 def filter_allowed_values(spark: SparkSession, root: str) -> DataFrame:
     """Raw events whose name is exactly one of the valid event names."""
-    from readerpulse.operators import cleaning
-    from readerpulse.schemas import VALID_EVENT_NAMES
     return cleaning.keep_values(Lake(spark, root).raw_events(), "eventname", VALID_EVENT_NAMES)
 
 
 def lenient_cast(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with time spent as a double; unreadable text becomes NULL."""
-    from readerpulse.functions.parsing import lenient_double
     raw = Lake(spark, root).raw_events()
     return raw.withColumn("timespent", lenient_double("timespent"))
 
 
 def epoch_millis_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with their event time read from epoch milliseconds."""
-    from readerpulse.functions.parsing import epoch_millis_timestamp
     raw = Lake(spark, root).raw_events()
     return raw.withColumn("event_ts", epoch_millis_timestamp("eventtimestamp"))
 
 
 def normalize_case(spark: SparkSession, root: str) -> DataFrame:
     """Raw device records with the platform upper-cased."""
-    from readerpulse.operators import cleaning
     return cleaning.uppercase(Lake(spark, root).raw_users(), ["platform"])
 
 
 def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Raw device records with missing campaign and district filled."""
-    from readerpulse.operators import cleaning
-    from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT
     return cleaning.fill_defaults(Lake(spark, root).raw_users(),
                                   {"campaign_id": ORGANIC_CAMPAIGN, "district": UNKNOWN_DISTRICT})
 
 
 def split_to_array(spark: SparkSession, root: str) -> DataFrame:
     """Raw articles with their category list split on the pipe."""
-    from readerpulse.operators import cleaning
     return cleaning.split_list(Lake(spark, root).raw_content(), "categories", "categories_array")
 
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
     """One raw device record per device: the earliest install date, then the smallest other columns."""
-    from readerpulse.operators import cleaning
     return cleaning.pick_users(cleaning.typed_users(Lake(spark, root).raw_users()))
