@@ -16,29 +16,36 @@ from readerpulse.functions.parsing import epoch_millis_timestamp
 from readerpulse.operators import cleaning
 from readerpulse.operators.enrich import enrich
 from readerpulse.operators.joins import DEFAULT_BROADCAST_BYTES
-from readerpulse.schemas import DATASET_TABLES
+from readerpulse.schemas import DATASET_TABLES, REQUIRED_COLUMNS
 from readerpulse.session import shared_dir, use_utc
-from readerpulse.sources.tables import read_landed_files, read_raw
+from readerpulse.sources.tables import read_landed_csv, read_landed_files, read_raw
 
 
 class Lake:
     """Raw and clean tables of the data folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, stored: str | None = None) -> None:
+                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, stored: str | None = None,
+                 raw_format: str = "parquet") -> None:
         """``stored`` names the output folder of a refresh; when given, clean
-        tables and the fact are read from it instead of derived from raw."""
+        tables and the fact are read from it instead of derived from raw.
+        ``raw_format`` is ``parquet`` (one all-text table per dataset) or
+        ``csv`` (folders ``user/``, ``event/`` and ``content/`` of header CSV
+        part files, with the manifest still a Parquet table)."""
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_broadcast_bytes = max_broadcast_bytes
         self.stored = stored.rstrip("/") if stored else None
+        self.raw_format = raw_format
 
     def _stored(self, name: str) -> DataFrame | None:
         return self.spark.read.parquet(f"{self.stored}/{name}") if self.stored else None
 
     # Raw landing
     def raw(self, dataset: str) -> DataFrame:
+        if self.raw_format == "csv":
+            return read_landed_csv(self.spark, self.root, dataset.lower(), REQUIRED_COLUMNS[dataset])
         return read_raw(self.spark, self.root, DATASET_TABLES[dataset])
 
     def raw_users(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import utc_day
+from readerpulse.operators.joins import broadcast_if_small
 from readerpulse.plans.ordering import asc_first, asc_last, desc
 
 
@@ -108,7 +109,7 @@ def activation_by_install_day(users: DataFrame, events: DataFrame) -> DataFrame:
     users carries one row per active device-day, not one per event.
     """
     days = events.select("deviceid", utc_day("event_ts").alias("day")).distinct()
-    per_device = (days.join(users.select("deviceid", "install_dt"), "deviceid")
+    per_device = (days.join(broadcast_if_small(users.select("deviceid", "install_dt")), "deviceid")
                   .groupBy("deviceid")
                   .agg(F.bool_or(F.coalesce(F.col("day") == F.col("install_dt"), F.lit(False))).alias("same_day")))
     return (users.select("deviceid", "install_dt").join(per_device, "deviceid", "left")

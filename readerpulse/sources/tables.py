@@ -8,6 +8,7 @@ tables and reports are Parquet snapshots replaced whole on each write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,6 +27,17 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "landed_files")
 
 
+def read_landed_csv(spark: SparkSession, root: str, folder: str, columns: list[str]) -> DataFrame:
+    """Read a landing folder of header CSV part files (``root/folder/part-*.csv``).
+
+    ``src_file`` names each row's part file as ``folder/<file name>``, the way
+    the landing manifest names it, taken from the file path of the row.
+    """
+    df = read_raw_csv(spark, f"{root.rstrip('/')}/{folder}", columns)
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return df.select(*columns, F.concat(F.lit(f"{folder}/"), name).alias("src_file"))
+
+
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a folder of header CSV part files with every column as text.
 

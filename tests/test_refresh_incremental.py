@@ -145,3 +145,26 @@ def test_reports_from_stored_refresh_equal_reports_from_raw(spark, landing):
     raw, stored = Lake(spark, landing), Lake(spark, landing, stored=out)
     for report in (combined.funnel_by_platform, lifecycle.category_churn, lifecycle.retention_all_windows):
         assert same_rows(report(stored.fact()).collect(), report(raw.fact()).collect())
+
+
+def test_csv_landing_reads_like_the_table_landing(spark, landing):
+    """Lay the hand-built landing out as CSV part files named as in the manifest."""
+    from pyspark.sql import functions as F
+    csv_root = tempfile.mkdtemp(prefix="csv-landing-")
+    lake = Lake(spark, landing)
+    for dataset, df in (("User", lake.raw_users()), ("Event", lake.raw_events()), ("Content", lake.raw_content())):
+        for row in df.select("src_file").distinct().collect():
+            part = df.where(F.col("src_file") == row.src_file).drop("src_file")
+            scratch = tempfile.mkdtemp(prefix="part-")
+            part.coalesce(1).write.mode("overwrite").option("header", "true").csv(scratch)
+            produced = [f for f in os.listdir(scratch) if f.endswith(".csv")][0]
+            os.makedirs(f"{csv_root}/{dataset.lower()}", exist_ok=True)
+            with open(f"{scratch}/{produced}") as src, open(f"{csv_root}/{dataset.lower()}/{row.src_file}", "w") as dst:
+                dst.write(src.read())
+    spark.read.parquet(f"{landing}/landed_files.parquet").write.parquet(f"{csv_root}/landed_files.parquet")
+    from_csv = Lake(spark, csv_root, raw_format="csv")
+    assert same_rows(from_csv.events().collect(), lake.events().collect())
+    assert same_rows(from_csv.users().collect(), lake.users().collect())
+    assert same_rows(from_csv.raw_content().collect(), [
+        (r._id, r.createdAt, r.newsLanguage, r.categories, r.author, f"content/{r.src_file}")
+        for r in lake.raw_content().collect()])
