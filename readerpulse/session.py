@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC calendar, adaptive execution with
-# skew-join splitting (one device can hold a large share of all events).
+# skew-join splitting (one device can hold a large share of all events), and
+# streaming state kept in RocksDB on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
