@@ -168,3 +168,25 @@ def test_csv_landing_reads_like_the_table_landing(spark, landing):
     assert same_rows(from_csv.raw_content().collect(), [
         (r._id, r.createdAt, r.newsLanguage, r.categories, r.author, f"content/{r.src_file}")
         for r in lake.raw_content().collect()])
+
+
+def test_first_merge_with_only_untimed_events(spark):
+    """The first landed file holds only unreadable times (made up for the test)."""
+    root = tempfile.mkdtemp(prefix="untimed-")
+    rows = [("a", "x", "bad", "1", "Shown", "f1"), ("b", "x", None, "2", "Shown", "f1"),
+            ("a", "x", "1704067200000", "3", "Shown", "f2")]
+    spark.createDataFrame(rows, raw_schema("Event")).write.parquet(f"{root}/app_events.parquet")
+    manifest = [("f1", "Event", datetime.datetime(2024, 1, 1), 2, 1, "complete"),
+                ("f2", "Event", datetime.datetime(2024, 1, 2), 1, 1, "complete")]
+    spark.createDataFrame(manifest, "file_name string, dataset string, landed_at timestamp, declared_rows bigint, "
+                                    "attempts int, status string").write.parquet(f"{root}/landed_files.parquet")
+    lake = Lake(spark, root)
+    state = tempfile.mkdtemp(prefix="untimed-state-")
+    table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
+    report = IncrementalDailyActive(spark, table, f"{state}/dau")
+    table.run_once(max_files=1)
+    report.update([None])
+    assert dict(report.report().dtypes)["day"] == "date"
+    table.run_all(files_per_run=1, after_run=report.update)
+    assert same_rows(table.table().collect(), lake.events().collect())
+    assert same_rows(report.report().collect(), jobs.daily_active_users(spark, root).collect())
