@@ -26,6 +26,7 @@ from readerpulse.schemas import (
     UNKNOWN_AUTHOR,
     UNKNOWN_DISTRICT,
     VALID_EVENT_NAMES,
+    require_columns,
 )
 
 USER_KEY = ["deviceid"]
@@ -88,6 +89,7 @@ def prefer_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def typed_users(raw: DataFrame) -> DataFrame:
     """Row rules of user cleaning, before the one-row-per-device step."""
+    require_columns(raw.columns, "User")
     return (require_keys(raw, USER_KEY)
             .select("deviceid", "lang", "district", F.upper("platform").alias("platform"),
                     strict_date("install_dt").alias("install_dt"), "campaign_id"))
@@ -122,6 +124,7 @@ def clean_users(raw: DataFrame) -> DataFrame:
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """Row rules of event cleaning: valid name, device and article present."""
+    require_columns(raw.columns, "Event")
     kept = keep_values(raw, "eventname", VALID_EVENT_NAMES)
     return require_keys(kept, ["deviceid", "content_id"])
 
@@ -153,6 +156,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 def typed_content(raw: DataFrame) -> DataFrame:
     """Row rules of article cleaning, before the one-row-per-article step."""
+    require_columns(raw.columns, "Content")
     return require_keys(raw, CONTENT_KEY).select(
         "_id", iso_timestamp("createdAt").alias("createdAt"), "newsLanguage", "categories", "author")
 

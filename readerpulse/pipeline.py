@@ -17,7 +17,7 @@ from readerpulse.lake import Lake
 from readerpulse.operators import cleaning
 from readerpulse.operators.enrich import enrich
 from readerpulse.plans import combined, content, events, lifecycle, users
-from readerpulse.schemas import DATASET_TABLES, missing_columns
+from readerpulse.schemas import DATASET_TABLES, MissingColumnsError, require_columns
 from readerpulse.sources.landing import land
 from readerpulse.sources.tables import raw_table_path, write_table
 
@@ -80,9 +80,10 @@ def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files:
     save("ingest_datasets", landing)
     raw = {d: spark.read.parquet(f"{out}/raw/{d}") for d in sources}
     for dataset, df in raw.items():
-        missing = missing_columns(df.columns, dataset)
-        if missing:
-            raise RefreshError(f"dataset {dataset} lacks raw columns: {','.join(missing)}")
+        try:
+            require_columns(df.columns, dataset)
+        except MissingColumnsError as exc:
+            raise RefreshError(str(exc)) from exc
 
     clean_users = save("clean_users", cleaning.clean_users(raw["User"]))
     clean_events = save("clean_events", cleaning.clean_events(raw["Event"]), files=event_files)

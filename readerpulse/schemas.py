@@ -70,3 +70,14 @@ def missing_columns(columns: list[str], dataset: str) -> list[str]:
     """Required columns of ``dataset`` absent from ``columns`` (exact names), sorted."""
     present = set(columns)
     return sorted(c for c in REQUIRED_COLUMNS[dataset] if c not in present)
+
+
+class MissingColumnsError(ValueError):
+    """A raw dataset lacks columns its cleaning needs; the message names the dataset."""
+
+
+def require_columns(columns: list[str], dataset: str) -> None:
+    """Raise :class:`MissingColumnsError` naming ``dataset`` if required columns are absent."""
+    missing = missing_columns(columns, dataset)
+    if missing:
+        raise MissingColumnsError(f"dataset {dataset} lacks raw columns: {','.join(missing)}")

@@ -190,3 +190,19 @@ def test_first_merge_with_only_untimed_events(spark):
     table.run_all(files_per_run=1, after_run=report.update)
     assert same_rows(table.table().collect(), lake.events().collect())
     assert same_rows(report.report().collect(), jobs.daily_active_users(spark, root).collect())
+
+
+def test_missing_raw_column_stops_cleaning_and_refresh(spark, landing):
+    from readerpulse.operators import cleaning
+    from readerpulse.pipeline import RefreshError, refresh
+    from readerpulse.schemas import MissingColumnsError
+    broken = tempfile.mkdtemp(prefix="broken-")
+    Lake(spark, landing).raw_content().drop("author").write.parquet(f"{broken}/articles.parquet")
+    with pytest.raises(MissingColumnsError, match="Content"):
+        cleaning.clean_content(spark.read.parquet(f"{broken}/articles.parquet"))
+    sources = {"User": f"{landing}/app_users.parquet", "Event": f"{landing}/app_events.parquet",
+               "Content": f"{broken}/articles.parquet"}
+    out = tempfile.mkdtemp(prefix="refresh-broken-")
+    with pytest.raises(RefreshError, match="Content"):
+        refresh(spark, sources, out)
+    assert not os.path.exists(f"{out}/clean_users")
