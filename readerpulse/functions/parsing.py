@@ -6,7 +6,7 @@ so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z:
@@ -26,6 +26,27 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_millis(text: str | Column) -> Column:
+    """Whole epoch milliseconds from text (sign and digits, blanks around ignored); else NULL."""
+    return F.regexp_extract(_col(text), _EPOCH_MILLIS_TEXT, 1).try_cast("bigint")
+
+
+def millis_to_timestamp(millis: str | Column) -> Column:
+    """Epoch milliseconds to a timestamp; NULL outside years 1-9999."""
+    m = _col(millis)
+    return F.when(m.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(m))
+
+
+def with_event_time(df: DataFrame, src: str = "eventtimestamp", dst: str = "event_ts") -> DataFrame:
+    """Add ``dst``, the timestamp of epoch-millisecond text ``src``.
+
+    The text is parsed once in its own projection, so the range check and the
+    conversion reuse one parsed value.
+    """
+    parsed = f"_{dst}_millis"
+    return df.withColumn(parsed, epoch_millis(src)).withColumn(dst, millis_to_timestamp(parsed)).drop(parsed)
+
+
 def epoch_millis_timestamp(text: str | Column) -> Column:
     """Epoch-millisecond text to a timestamp; NULL if unreadable or out of range."""
     digits = F.regexp_extract(_col(text), _EPOCH_MILLIS_TEXT, 1)

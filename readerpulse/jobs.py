@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.functions.parsing import epoch_millis_timestamp, lenient_double
+from readerpulse.functions.parsing import lenient_double, with_event_time
 from readerpulse.incremental import (
     IncrementalContent,
     IncrementalDailyActive,
@@ -475,8 +475,7 @@ def lenient_cast(spark: SparkSession, root: str) -> DataFrame:
 
 def epoch_millis_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with their event time read from epoch milliseconds."""
-    raw = Lake(spark, root).raw_events()
-    return raw.withColumn("event_ts", epoch_millis_timestamp("eventtimestamp"))
+    return with_event_time(Lake(spark, root).raw_events())
 
 
 def normalize_case(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.parsing import (
-    epoch_millis_timestamp,
     iso_timestamp,
     lenient_double,
     strict_date,
+    with_event_time,
     zero_if_missing,
 )
 from readerpulse.schemas import (
@@ -142,9 +142,9 @@ def merge_event_copies(typed: DataFrame) -> DataFrame:
     ``event_ts`` depends only on the key's raw time text, so it is derived
     after the aggregate, once per clean row.
     """
-    return (typed.groupBy(*EVENT_KEY).agg(F.max("timespent").alias("timespent"))
-            .select("deviceid", "content_id", "eventtimestamp", "timespent", "eventname",
-                    epoch_millis_timestamp("eventtimestamp").alias("event_ts")))
+    merged = typed.groupBy(*EVENT_KEY).agg(F.max("timespent").alias("timespent"))
+    return with_event_time(merged).select(
+        "deviceid", "content_id", "eventtimestamp", "timespent", "eventname", "event_ts")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
