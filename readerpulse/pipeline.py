@@ -60,10 +60,12 @@ def _step(name: str, fn: Callable[[], DataFrame]) -> DataFrame:
         raise RefreshError(f"{name} failed: {exc}") from exc
 
 
-def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files: int | None = 5) -> DataFrame:
+def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files: int | None = None) -> DataFrame:
     """Run the whole chain from raw sources into ``out``; return (output, rows) per written output.
 
     ``sources`` maps each dataset (User, Event, Content) to its raw location.
+    ``event_files`` fixes the clean events file count; by default the count
+    follows the data (one file per write task).
     Steps run in order and stop at the first failure, naming it; outputs of
     later steps keep their previous snapshot. A rerun replaces every output.
     """
@@ -100,10 +102,10 @@ def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every output from the raw tables of data folder ``root``."""
+    """Refresh every output from the raw tables of data folder ``root`` (clean events in 5 files)."""
     lake = Lake(spark, root)
     sources = {d: raw_table_path(root, t) for d, t in DATASET_TABLES.items()}
-    return refresh(spark, sources, lake.output_path("refresh")).orderBy(F.col("output"))
+    return refresh(spark, sources, lake.output_path("refresh"), event_files=5).orderBy(F.col("output"))
 
 
 def ingest_datasets(spark: SparkSession, root: str) -> DataFrame:
