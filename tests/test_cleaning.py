@@ -94,3 +94,13 @@ def test_cleaning_uses_no_python_udf(spark):
     plan = cleaning.clean_events(_raw(spark, "Event", rows)).select(F.col("event_ts"))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_input_order_and_partitioning_change_nothing(spark, data_dir):
+    from readerpulse.lake import Lake
+    from tests.compare import same_rows
+    lake = Lake(spark, f"{data_dir}/odd")
+    for raw, clean in ((lake.raw_users(), cleaning.clean_users), (lake.raw_events(), cleaning.clean_events),
+                       (lake.raw_content(), cleaning.clean_content)):
+        shuffled = raw.orderBy(F.rand(seed=3)).repartition(7)
+        assert same_rows(clean(shuffled).collect(), clean(raw.coalesce(1)).collect())
