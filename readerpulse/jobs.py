@@ -30,169 +30,209 @@ from readerpulse.sources.tables import read_raw_csv, read_table, register_views,
 # Acquisition ----------------------------------------------------------------
 
 def total_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices."""
     return users.total_users(Lake(spark, root).users())
 
 
 def installs_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Installs per install date; an unknown date forms its own row."""
     return users.installs_daily(Lake(spark, root).users())
 
 
 def installs_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Installs per ISO week (ISO week-numbering year)."""
     return users.installs_weekly(Lake(spark, root).users())
 
 
 def installs_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Installs per calendar month."""
     return users.installs_monthly(Lake(spark, root).users())
 
 
 def users_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per platform as cleaned."""
     return users.users_by_platform(Lake(spark, root).users())
 
 
 def top_language_districts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten (language, district) pairs with most devices; ties by keys ascending, NULL last."""
     return users.top_language_districts(Lake(spark, root).users())
 
 
 def users_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per acquisition campaign, a missing campaign read as organic."""
     return users.users_by_campaign(Lake(spark, root).users())
 
 
 # Publishing -----------------------------------------------------------------
 
 def total_content(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct articles."""
     return content.total_content(Lake(spark, root).content())
 
 
 def content_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Articles created per day; an unknown time forms its own row."""
     return content.content_daily(Lake(spark, root).content())
 
 
 def content_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Articles created per calendar month."""
     return content.content_monthly(Lake(spark, root).content())
 
 
 def content_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per content language as cleaned."""
     return content.content_by_language(Lake(spark, root).content())
 
 
 def content_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Articles per category token; an article counts once per distinct token it lists."""
     return content.content_by_category(Lake(spark, root).content())
 
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten authors with most articles; ties by author ascending."""
     return content.top_authors(Lake(spark, root).content())
 
 
 # Engagement -----------------------------------------------------------------
 
 def total_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean event count."""
     return events.total_events(Lake(spark, root).events())
 
 
 def events_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Events per event type."""
     return events.events_by_type(Lake(spark, root).events())
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active devices per day; events without a time form one NULL day."""
     return events.daily_active_users(Lake(spark, root).events())
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active devices per ISO calendar week (not rolling)."""
     return events.weekly_active_users(Lake(spark, root).events())
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active devices per calendar month."""
     return events.monthly_active_users(Lake(spark, root).events())
 
 
 def timespent_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and largest time spent per event type, unrounded."""
     return events.timespent_by_type(Lake(spark, root).events())
 
 
 def timespent_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose time spent is strictly above ``threshold`` seconds."""
     return events.timespent_outliers(Lake(spark, root).events())
 
 
 def top_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ten devices with most events and their total time; ties by device id."""
     return events.top_active_users(Lake(spark, root).events())
 
 
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Events, active devices and mean time by hour of day and event type."""
     return events.hourly_activity_profile(Lake(spark, root).events())
 
 
 def device_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One activity profile per device."""
     return events.device_activity_summary(Lake(spark, root).events())
 
 
 def rolling_7day_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """For each day in the activity span, distinct devices active in the trailing window."""
     return events.rolling_7day_active_users(Lake(spark, root).events())
 
 
 def stickiness_dau_mau(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: distinct devices, mean daily active devices over days with events, and their ratio."""
     return events.stickiness_dau_mau(Lake(spark, root).events())
 
 
 def engagement_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all events produced by the top fractions of devices by event count."""
     return events.engagement_concentration(Lake(spark, root).events())
 
 
 def top_content(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most opened articles with reach, time and article attributes."""
     lake = Lake(spark, root)
     return events.top_content(lake.events(), lake.content())
 
 
 def active_week_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: active weeks and the longest run of consecutive weeks."""
     return lifecycle.active_week_streaks(Lake(spark, root).events())
 
 
 # Fact reports ---------------------------------------------------------------
 
 def funnel_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Events per platform (NULL for unknown devices) and event type."""
     return combined.funnel_by_platform(Lake(spark, root).fact(with_content=False))
 
 
 def funnel_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Events per acquisition campaign (NULL for unknown devices) and event type."""
     return combined.funnel_by_campaign(Lake(spark, root).fact(with_content=False))
 
 
 def funnel_by_content_language(spark: SparkSession, root: str) -> DataFrame:
+    """Events per content language (NULL for unknown articles) and event type."""
     return combined.funnel_by_content_language(Lake(spark, root).fact(with_users=False))
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Interactions and mean time (2 decimals, half up) per category token."""
     return combined.category_engagement(Lake(spark, root).fact(with_users=False))
 
 
 def campaign_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices, events and mean time per event by campaign; unknown devices are NULL, not organic."""
     return combined.campaign_effectiveness(Lake(spark, root).fact(with_content=False))
 
 
 def engagement_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Active devices, events and time per platform."""
     return combined.engagement_by_platform(Lake(spark, root).fact(with_content=False))
 
 
 def dau_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active devices per day and platform."""
     return combined.dau_by_platform(Lake(spark, root).fact(with_content=False))
 
 
 def author_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Articles viewed, reach, events and time per author."""
     return combined.author_engagement(Lake(spark, root).fact(with_users=False))
 
 
 def language_match_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Events and devices per (user language, content language)."""
     return combined.language_match_matrix(Lake(spark, root).fact())
 
 
 def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Interactions and reach per category per day."""
     return combined.category_daily_trend(Lake(spark, root).fact(with_users=False))
 
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's active devices split by install date: that day, earlier, or unknown/later."""
     return combined.new_vs_returning_daily(Lake(spark, root).fact(with_content=False))
 
 
 def activation_by_install_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per install date: installs, those ever active, those active on the install day."""
     lake = Lake(spark, root)
     return combined.activation_by_install_day(lake.users(), lake.events())
 
@@ -200,115 +240,140 @@ def activation_by_install_day(spark: SparkSession, root: str) -> DataFrame:
 # Retention and churn --------------------------------------------------------
 
 def retention_d1(spark: SparkSession, root: str) -> DataFrame:
+    """Share of active devices with an event exactly one day after install."""
     return lifecycle.retention_d1(Lake(spark, root).fact(with_content=False))
 
 
 def retention_w1(spark: SparkSession, root: str) -> DataFrame:
+    """Share of active devices with an event 1 to 7 days after install."""
     return lifecycle.retention_w1(Lake(spark, root).fact(with_content=False))
 
 
 def retention_m1(spark: SparkSession, root: str) -> DataFrame:
+    """Share of active devices with an event 1 to 30 days after install."""
     return lifecycle.retention_m1(Lake(spark, root).fact(with_content=False))
 
 
 def retention_all_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Day-1, week-1 and month-1 retention from one pass over the fact."""
     return lifecycle.retention_all_windows(Lake(spark, root).fact(with_content=False))
 
 
 def retention_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of active devices per acquisition campaign."""
     return lifecycle.retention_by_campaign(Lake(spark, root).fact(with_content=False))
 
 
 def retention_by_install_week(spark: SparkSession, root: str) -> DataFrame:
+    """Install-week cohorts of active devices with retained counts per window."""
     return lifecycle.retention_by_install_week(Lake(spark, root).fact(with_content=False))
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """For each day 1..``days`` after install, the share of active devices active that exact day."""
     return lifecycle.retention_curve(Lake(spark, root).fact(with_content=False))
 
 
 def weekly_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: active devices and those absent the following calendar week."""
     return lifecycle.weekly_churn(Lake(spark, root).fact(with_users=False, with_content=False))
 
 
 def weekly_churn_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly active and churned devices within each platform."""
     return lifecycle.weekly_churn_by_platform(Lake(spark, root).fact(with_content=False))
 
 
 def category_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per dominant category: device-weeks, and how many churned, switched or stayed next week."""
     return lifecycle.category_churn(Lake(spark, root).fact(with_users=False))
 
 
 def category_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Device-weeks per (dominant category, next week's dominant category) pair."""
     return lifecycle.category_switch_matrix(Lake(spark, root).fact(with_users=False))
 
 
 def cohort_activity_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active devices per (install-week cohort, activity week)."""
     return lifecycle.cohort_activity_matrix(Lake(spark, root).fact(with_content=False))
 
 
 # Approximate ----------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active devices per day (NULL day included)."""
     return approx.approx_daily_active_users(Lake(spark, root).event_rows())
 
 
 def approx_devices_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices reached per category token."""
     lake = Lake(spark, root)
     return approx.approx_devices_per_category(enrich(lake.event_rows(), None, lake.content()))
 
 
 def timespent_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of time spent per event type."""
     return approx.timespent_quantiles_by_type(Lake(spark, root).events())
 
 
 def content_age_at_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How old articles are when opened: exact open count, approximate median and p90 age in hours."""
     lake = Lake(spark, root)
     return approx.content_age_at_view_quantiles(lake.events(), lake.content())
 
 
 def approx_top_content(spark: SparkSession, root: str) -> DataFrame:
+    """Articles drawing more than ``share`` of all events, with their event counts."""
     return approx.approx_top_content(Lake(spark, root).events())
 
 
 # Data quality ---------------------------------------------------------------
 
 def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows each cleaning drops or merges away, by dataset and first failing rule."""
     lake = Lake(spark, root)
     return quality.cleaning_rejects(lake.raw_users(), lake.raw_events(), lake.raw_content())
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: keys landing more than once, keys whose copies disagree, and surplus rows."""
     lake = Lake(spark, root)
     return quality.conflicting_duplicates(lake.raw_users(), lake.raw_events(), lake.raw_content())
 
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events whose device or article is missing from the clean dimension tables."""
     lake = Lake(spark, root)
     return quality.orphan_events(lake.events(), lake.users(), lake.content())
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table and column: rows, NULLs, blanks and distinct non-NULL values."""
     lake = Lake(spark, root)
     return quality.column_null_profile({"app_users": lake.raw_users(), "app_events": lake.raw_events(),
                                         "articles": lake.raw_content()})
 
 
 def raw_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: required columns absent from its raw table, and whether it may be cleaned."""
     return quality.raw_schema_check(spark, Lake(spark, root).raw_all())
 
 
 def landing_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each landed file with the manifest: partial, short or unlisted files are not ok."""
     lake = Lake(spark, root)
     return quality.landing_check(lake.landed_files(), lake.raw_all())
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed event file: rows, timed rows, largest and over-threshold arrival delays."""
     lake = Lake(spark, root)
     return quality.late_arrival_profile(lake.landed_files(), lake.raw_events())
 
 
 def raw_table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ``n`` raw rows, all columns unchanged."""
     return quality.raw_table_preview(Lake(spark, root).raw_events())
 
 
@@ -390,19 +455,23 @@ def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------
 
 def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:
+    """Long-run share of attention per category implied by week-to-week dominant-category switches."""
     return models.category_transition_stationary(Lake(spark, root).fact(with_users=False))
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Score each device active in the second-to-last week for churn next week."""
     return models.churn_propensity(Lake(spark, root).fact())
 
 
 def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ``k`` unseen articles per device from implicit-feedback matrix factorisation."""
     lake = Lake(spark, root)
     return models.content_recommendations(lake.events(), lake.content())
 
 
 def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster devices by category mix, time spent and activity with k-means."""
     return models.engagement_segments(Lake(spark, root).fact(with_users=False))
 
 

@@ -30,14 +30,17 @@ def funnel(fact: DataFrame, segment: str) -> DataFrame:
 
 
 def funnel_by_platform(fact: DataFrame) -> DataFrame:
+    """Events per platform (NULL for unknown devices) and event type."""
     return funnel(fact, "platform")
 
 
 def funnel_by_campaign(fact: DataFrame) -> DataFrame:
+    """Events per acquisition campaign (NULL for unknown devices) and event type."""
     return funnel(fact, "campaign_id")
 
 
 def funnel_by_content_language(fact: DataFrame) -> DataFrame:
+    """Events per content language (NULL for unknown articles) and event type."""
     return funnel(fact, "content_lang")
 
 

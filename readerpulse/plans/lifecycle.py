@@ -52,14 +52,17 @@ def retention(fact: DataFrame, lo: int, hi: int, name: str) -> DataFrame:
 
 
 def retention_d1(fact: DataFrame) -> DataFrame:
+    """Share of active devices with an event exactly one day after install."""
     return retention(fact, 1, 1, "d1_retention")
 
 
 def retention_w1(fact: DataFrame) -> DataFrame:
+    """Share of active devices with an event 1 to 7 days after install."""
     return retention(fact, 1, 7, "w1_retention")
 
 
 def retention_m1(fact: DataFrame) -> DataFrame:
+    """Share of active devices with an event 1 to 30 days after install."""
     return retention(fact, 1, 30, "m1_retention")
 
 
