@@ -465,7 +465,7 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Up to ``k`` unseen articles per device from implicit-feedback matrix factorisation."""
+    """Up to ten unseen articles per device from implicit-feedback matrix factorisation."""
     lake = Lake(spark, root)
     return models.content_recommendations(lake.events(), lake.content())
 
