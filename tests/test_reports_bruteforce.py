@@ -212,7 +212,39 @@ def test_recommendations_are_unseen_and_known(spark, folder, clean):
     assert recs.groupby("deviceid").size().max() <= 10
 
 
-def test_segments_cover_every_device(spark, folder, clean):
+def test_segments_cover_every_device_and_separate(spark, folder, clean):
     seg = jobs.engagement_segments(spark, folder).toPandas()
     assert sorted(seg["deviceid"]) == sorted(clean["events"]["deviceid"].unique())
     assert seg["segment"].between(0, 5).all()
+    per_device = clean["events"].groupby("deviceid").size()
+    assert (seg.set_index("deviceid")["events"].sort_index() == per_device.sort_index()).all()
+    # No segment holds almost every device: the clusters separate behaviour.
+    assert seg["segment"].value_counts().max() <= 0.8 * len(seg)
+
+
+def test_recommendations_beat_random_on_held_out_events(spark, data_dir):
+    """Train on the first 80% of time, then count recommended articles read later."""
+    from pyspark.sql import functions as F
+    from readerpulse.plans import models
+    lake = Lake(spark, f"{data_dir}/sf0.1")
+    ev = lake.events()
+    cutoff = ev.where(F.col("event_ts").isNotNull()).select(
+        F.percentile_approx(F.unix_seconds("event_ts"), 0.8).alias("c")).first().c
+    train = ev.where(F.col("event_ts").isNull() | (F.unix_seconds("event_ts") < cutoff)).checkpoint()
+    known = lake.content().select(F.col("_id").alias("content_id"))
+    seen = train.select("deviceid", "content_id").distinct()
+    future = (ev.where(F.unix_seconds("event_ts") >= cutoff).select("deviceid", "content_id").distinct()
+              .join(seen, ["deviceid", "content_id"], "left_anti").join(known, "content_id", "left_semi"))
+    recs = models.content_recommendations(train, lake.content()).checkpoint()
+    hits = recs.join(future, ["deviceid", "content_id"]).count()
+    # Expected hits of k random unseen articles per device, from the articles seen in training.
+    catalog_df = train.join(known, "content_id", "left_semi").select("content_id").distinct()
+    catalog = catalog_df.count()
+    per = (recs.groupBy("deviceid").agg(F.count(F.lit(1)).alias("n"))
+           .join(seen.join(known, "content_id", "left_semi").groupBy("deviceid").agg(F.count(F.lit(1)).alias("s")),
+                 "deviceid", "left")
+           .join(future.join(catalog_df, "content_id", "left_semi").groupBy("deviceid")
+                 .agg(F.count(F.lit(1)).alias("f")), "deviceid", "left")
+           .fillna(0))
+    expected_random = per.select(F.sum(F.col("n") * F.col("f") / (F.lit(catalog) - F.col("s")))).first()[0]
+    assert hits >= 2 * expected_random
