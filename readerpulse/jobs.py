@@ -566,3 +566,8 @@ def split_to_array(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
     """One raw device record per device: the earliest install date, then the smallest other columns."""
     return cleaning.pick_users(cleaning.typed_users(Lake(spark, root).raw_users()))
+
+
+def session_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, sessions split by 30-minute gaps, with length, events and articles per session."""
+    return events.sessions(Lake(spark, root).events())

@@ -153,3 +153,38 @@ def top_content(events: DataFrame, content: DataFrame, k: int = 10, event: str =
     return (attrs.join(F.broadcast(ranked), "content_id", "right")
             .select("content_id", "opens", "devices", "total_time", "author", "newsLanguage")
             .orderBy(*desc("opens", "devices"), *asc_last("content_id")))
+
+
+def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per device, sessions of events split wherever the gap between consecutive events exceeds ``gap_minutes``.
+
+    Time is cut into buckets as long as the gap. Two events in one bucket are
+    less than a gap apart, so only a bucket's first event can open a session:
+    it does when the device's previous event (the latest of its previous
+    non-empty bucket) is more than a gap earlier. Events are first reduced to
+    one row per (device, bucket) with partial aggregation; the window that
+    numbers sessions then holds at most one row per bucket of a device's
+    active span, however many events the device has.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    timed = events.where(F.col("event_ts").isNotNull()).select(
+        "deviceid", "content_id", F.unix_micros("event_ts").alias("us"))
+    timed = timed.withColumn("bucket", F.floor(F.col("us") / F.lit(gap)))
+    buckets = timed.groupBy("deviceid", "bucket").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("deviceid").orderBy("bucket")
+    opens = (F.lag("last_us").over(by_time).isNull()
+             | (F.col("first_us") - F.lag("last_us").over(by_time) > F.lit(gap)))
+    numbered = buckets.withColumn("opens", opens.cast("int")).withColumn(
+        "session", F.sum("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    per_session = numbered.groupBy("deviceid", "session").agg(
+        F.min("first_us").alias("start_us"), F.max("last_us").alias("end_us"), F.sum("n").alias("events"))
+    articles = (timed.select("deviceid", "bucket", "content_id").distinct()
+                .join(numbered.select("deviceid", "bucket", "session"), ["deviceid", "bucket"])
+                .groupBy("deviceid", "session").agg(F.count_distinct("content_id").alias("articles")))
+    return (per_session.join(articles, ["deviceid", "session"])
+            .select("deviceid", F.timestamp_micros("start_us").alias("session_start"),
+                    F.timestamp_micros("end_us").alias("session_end"),
+                    ((F.col("end_us") - F.col("start_us")) / F.lit(1e6)).alias("duration_seconds"),
+                    F.col("events").cast("bigint").alias("events"), F.col("articles").cast("bigint").alias("articles"))
+            .orderBy("deviceid", "session_start"))
