@@ -206,3 +206,89 @@ TOP_CONTENT_SQL = over_clean(
     "(SELECT content_id, count(*) AS opens, count(DISTINCT deviceid) AS devices, sum(timespent) AS total_time "
     " FROM clean_events WHERE eventname = 'Opened' GROUP BY 1 ORDER BY 2 DESC, 3 DESC, 1 ASC LIMIT 10) t "
     "LEFT JOIN clean_content c ON t.content_id = c._id ORDER BY 2 DESC, 3 DESC, 1 ASC")
+
+SESSION_LENGTHS_SQL = over_clean(
+    ", t AS (SELECT deviceid, content_id, event_ts, "
+    "  CASE WHEN lag(event_ts) OVER (PARTITION BY deviceid ORDER BY event_ts) IS NULL "
+    "         OR event_ts - lag(event_ts) OVER (PARTITION BY deviceid ORDER BY event_ts) > INTERVAL 30 MINUTE "
+    "       THEN 1 ELSE 0 END AS opens FROM clean_events WHERE event_ts IS NOT NULL), "
+    "s AS (SELECT *, sum(opens) OVER (PARTITION BY deviceid ORDER BY event_ts "
+    "  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM t) "
+    "SELECT deviceid, min(event_ts) AS session_start, max(event_ts) AS session_end, "
+    "(epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6 AS duration_seconds, "
+    "count(*) AS events, count(DISTINCT content_id) AS articles FROM s GROUP BY deviceid, session")
+ACTIVE_WEEK_STREAKS_SQL = over_clean(
+    f", w AS (SELECT DISTINCT deviceid, {_WEEK} AS week_start FROM clean_events WHERE event_ts IS NOT NULL), "
+    "r AS (SELECT deviceid, datediff('day', DATE '1970-01-05', week_start) // 7 "
+    "  - row_number() OVER (PARTITION BY deviceid ORDER BY week_start) AS run FROM w), "
+    "l AS (SELECT deviceid, run, count(*) AS len FROM r GROUP BY 1, 2) "
+    "SELECT d.deviceid, coalesce(sum(l.len), 0)::BIGINT AS active_weeks, coalesce(max(l.len), 0)::BIGINT "
+    "AS longest_streak FROM (SELECT DISTINCT deviceid FROM clean_events) d LEFT JOIN l USING (deviceid) "
+    "GROUP BY d.deviceid")
+ENGAGEMENT_CONCENTRATION_SQL = over_clean(
+    ", c AS (SELECT deviceid, count(*) AS n FROM clean_events GROUP BY 1), "
+    "r AS (SELECT n, row_number() OVER (ORDER BY n DESC, deviceid) AS rk FROM c), "
+    "f AS (SELECT unnest([0.01, 0.1, 0.5]) AS top_fraction) "
+    "SELECT CAST(f.top_fraction AS DOUBLE) AS top_fraction, "
+    "CAST(ceil(CAST(f.top_fraction AS DECIMAL(20, 10)) * (SELECT count(*) FROM c)) AS BIGINT) AS devices, "
+    "CAST(sum(r.n) AS BIGINT) AS events, "
+    "sum(r.n) / (SELECT count(*) FROM clean_events) AS share FROM f JOIN r "
+    "ON r.rk <= ceil(CAST(f.top_fraction AS DECIMAL(20, 10)) * (SELECT count(*) FROM c)) GROUP BY 1, 2")
+
+_EVENT_REASON = ("CASE WHEN eventname IS NULL OR eventname NOT IN ('Opened', 'Shown', 'Front', 'Back', 'Shared') "
+                 "THEN 'invalid_eventname' WHEN deviceid IS NULL THEN 'null_deviceid' "
+                 "WHEN content_id IS NULL THEN 'null_content_id' END")
+QUARANTINE_EVENTS_SQL = (
+    f"SELECT deviceid, content_id, eventtimestamp, timespent, eventname, src_file, {_EVENT_REASON} AS reason "
+    f"FROM app_events WHERE {_EVENT_REASON} IS NOT NULL")
+CLEANING_REJECTS_SQL = (
+    "WITH e AS (SELECT *, " + _EVENT_REASON + " AS reason FROM app_events), "
+    "ek AS (SELECT count(*) AS c FROM e WHERE reason IS NULL GROUP BY deviceid, content_id, eventtimestamp, eventname), "
+    "uk AS (SELECT count(*) AS c FROM app_users WHERE deviceid IS NOT NULL GROUP BY deviceid), "
+    "ck AS (SELECT count(*) AS c FROM articles WHERE _id IS NOT NULL GROUP BY _id), "
+    "allrows AS ("
+    " SELECT 'Event' AS dataset, reason, count(*) AS rows FROM e WHERE reason IS NOT NULL GROUP BY 2"
+    " UNION ALL SELECT 'Event', 'duplicate', sum(c - 1) FROM ek UNION ALL SELECT 'Event', 'kept', count(*) FROM ek"
+    " UNION ALL SELECT 'User', 'null_deviceid', count(*) FROM app_users WHERE deviceid IS NULL"
+    " UNION ALL SELECT 'User', 'duplicate', sum(c - 1) FROM uk UNION ALL SELECT 'User', 'kept', count(*) FROM uk"
+    " UNION ALL SELECT 'Content', 'null_id', count(*) FROM articles WHERE _id IS NULL"
+    " UNION ALL SELECT 'Content', 'duplicate', sum(c - 1) FROM ck UNION ALL SELECT 'Content', 'kept', count(*) FROM ck) "
+    "SELECT dataset, reason, CAST(rows AS BIGINT) AS rows FROM allrows WHERE rows > 0")
+
+
+def _conflicts(dataset: str, table: str, where: str, keys: str, others: str) -> str:
+    return (f"SELECT '{dataset}' AS dataset, count(*) FILTER (WHERE n >= 2) AS repeated_keys, "
+            f"count(*) FILTER (WHERE v >= 2) AS conflicting_keys, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_rows "
+            f"FROM (SELECT {keys}, sum(c) AS n, count(*) AS v FROM (SELECT {keys}, {others}, count(*) AS c "
+            f"FROM {table} WHERE {where} GROUP BY ALL) GROUP BY {keys})")
+
+
+CONFLICTING_DUPLICATES_SQL = " UNION ALL ".join([
+    _conflicts("User", "app_users", "deviceid IS NOT NULL", "deviceid",
+               "lang, district, platform, install_dt, campaign_id"),
+    _conflicts("Event", "app_events", f"{_EVENT_REASON} IS NULL", "deviceid, content_id, eventtimestamp, eventname",
+               "timespent"),
+    _conflicts("Content", "articles", "_id IS NOT NULL", "_id", "createdAt, newsLanguage, categories, author"),
+])
+
+LANDING_CHECK_SQL = (
+    "WITH landed AS (SELECT 'User' AS dataset, src_file AS file_name, count(*) AS n FROM app_users GROUP BY 2 "
+    " UNION ALL SELECT 'Event', src_file, count(*) FROM app_events GROUP BY 2 "
+    " UNION ALL SELECT 'Content', src_file, count(*) FROM articles GROUP BY 2), "
+    "listed AS (SELECT m.file_name, m.dataset, m.status, CAST(m.declared_rows AS BIGINT) AS declared_rows, "
+    " CAST(m.attempts AS INT) AS attempts, coalesce(l.n, 0) AS landed_rows FROM landed_files m "
+    " LEFT JOIN landed l ON l.file_name = m.file_name AND l.dataset = m.dataset), "
+    "unlisted AS (SELECT l.file_name, l.dataset, NULL::VARCHAR, NULL::BIGINT, NULL::INT, l.n FROM landed l "
+    " WHERE l.file_name NOT IN (SELECT file_name FROM landed_files)) "
+    "SELECT file_name, dataset, status, declared_rows, attempts, CAST(landed_rows AS BIGINT) AS landed_rows, "
+    "coalesce(status = 'complete' AND landed_rows = declared_rows, false) AS ok "
+    "FROM (SELECT * FROM listed UNION ALL SELECT * FROM unlisted)")
+
+LATE_ARRIVAL_PROFILE_SQL = (
+    "WITH t AS (SELECT src_file, CASE WHEN try_cast(regexp_extract(eventtimestamp, '^\\s*([+-]?[0-9]+)\\s*$', 1) "
+    " AS BIGINT) BETWEEN -62135596800000 AND 253402300799999 THEN try_cast(regexp_extract(eventtimestamp, "
+    " '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) END AS ms FROM app_events) "
+    "SELECT m.file_name, m.landed_at, count(t.src_file) AS rows, count(t.ms) AS timed_rows, "
+    "max((epoch_us(m.landed_at) - t.ms * 1000) / 3.6e9) AS max_delay_hours, "
+    "count(*) FILTER (WHERE (epoch_us(m.landed_at) - t.ms * 1000) / 3.6e9 > 48) AS late_rows "
+    "FROM landed_files m LEFT JOIN t ON t.src_file = m.file_name WHERE m.dataset = 'Event' GROUP BY 1, 2")
