@@ -6,6 +6,7 @@ half-up rounding matches Spark's decimal rounding of doubles.
 """
 
 from readerpulse.operators.cleaning_sql import over_clean
+from readerpulse.schemas import DATASET_TABLES, REQUIRED_COLUMNS
 
 _WEEK = "CAST(date_trunc('week', CAST(event_ts AS DATE)) AS DATE)"
 _OFFSET = "datediff('day', install_dt, CAST(event_ts AS DATE))"
@@ -292,3 +293,27 @@ LATE_ARRIVAL_PROFILE_SQL = (
     "max((epoch_us(m.landed_at) - t.ms * 1000) / 3.6e9) AS max_delay_hours, "
     "count(*) FILTER (WHERE (epoch_us(m.landed_at) - t.ms * 1000) / 3.6e9 > 48) AS late_rows "
     "FROM landed_files m LEFT JOIN t ON t.src_file = m.file_name WHERE m.dataset = 'Event' GROUP BY 1, 2")
+
+INGEST_DATASETS_SQL = (
+    "SELECT 'User' AS dataset, count(DISTINCT src_file) AS files, count(*) AS rows FROM app_users "
+    "UNION ALL SELECT 'Event', count(DISTINCT src_file), count(*) FROM app_events "
+    "UNION ALL SELECT 'Content', count(DISTINCT src_file), count(*) FROM articles")
+
+
+def _profile(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {column} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE regexp_full_match({column}, '\\s*')) AS blanks, "
+            f"count(DISTINCT {column}) AS distinct_values FROM {table}")
+
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    _profile(DATASET_TABLES[dataset], column)
+    for dataset in ("User", "Event", "Content") for column in [*REQUIRED_COLUMNS[dataset], "src_file"])
+
+# Clean events longer than three hours, as the outlier alerts must end up.
+OUTLIER_EVENTS_SQL = over_clean("SELECT * FROM clean_events WHERE timespent > 10800")
+# Clean events and distinct devices per whole UTC hour and event type.
+HOURLY_WINDOWS_SQL = over_clean(
+    "SELECT date_trunc('hour', event_ts) AS window_start, eventname, count(*) AS events, "
+    "count(DISTINCT deviceid) AS devices FROM clean_events WHERE event_ts IS NOT NULL GROUP BY 1, 2")
