@@ -12,8 +12,11 @@ from readerpulse.operators import cleaning_sql
 from readerpulse.plans import reports_sql
 from tests.compare import same_rows
 
+# Statements named after a job state that job's result; the others state
+# results that several jobs share and are checked where those jobs are.
 STATEMENTS = {name[:-4].lower(): getattr(mod, name)
-              for mod in (reports_sql, cleaning_sql) for name in dir(mod) if name.endswith("_SQL")}
+              for mod in (reports_sql, cleaning_sql) for name in dir(mod)
+              if name.endswith("_SQL") and hasattr(jobs, name[:-4].lower())}
 RAW_TABLES = ["app_users", "app_events", "articles", "landed_files"]
 
 
