@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm import bpe_words, repeated_windows, token_counts
+from readerpulse.llm import bpe_words, mixing, near_duplicates, repeated_windows, token_counts
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,13 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, how many lie in 50-word passages of an earlier document, and a digest of the rest."""
     found = repeated_windows.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), size=50)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share at least 80 % of their two-word shingles, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir), size=2, percent=80)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pass reads each document, and its place in the mixture, when no source is read over 1.5 times."""
+    return mixing.mix_sources(documents(spark, data_dir), max_repeats=1.5).select("doc_id", "source", "pass", "slot")
