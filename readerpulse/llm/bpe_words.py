@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from readerpulse.llm.packed_text import IS_SPACE, binary_array, text_bytes, words
+from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes, words
 
 BLOCK_BYTES = 8 << 20
 
@@ -36,15 +36,6 @@ def load_tokenizer(path: str) -> Tokenizer:
     return model
 
 
-def slices(batch: pa.RecordBatch, rows: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows of about ``size`` text bytes; a longer text stands alone."""
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(rows, rows[start] + size, "right")) - 1)
-        yield start, stop
-        start = stop
-
-
 def pack_block(kept: pa.RecordBatch, data: np.ndarray, rows: np.ndarray) -> tuple[int, pa.Array, bytes]:
     """A block's id, its distinct words, and its rows with words as positions in that list.
 
@@ -103,7 +94,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
         for batch in batches:
             data, rows = text_bytes(batch.column(batch.num_columns - 1))
             head = batch.select(range(batch.num_columns - 1))
-            for a, b in slices(batch, rows, BLOCK_BYTES):
+            for a, b in slices(rows, BLOCK_BYTES):
                 part = head.slice(a, b - a)
                 block, distinct, payload = pack_block(part, data[rows[a]:rows[b]], rows[a:b + 1] - rows[a])
                 yield pa.RecordBatch.from_arrays(

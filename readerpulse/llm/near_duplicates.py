@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.llm.components import components, kept
-from readerpulse.llm.packed_text import LOWER, mix, text_bytes, window_hashes, word_hashes, words
+from readerpulse.llm.packed_text import LOWER, mix, slices, text_bytes, window_hashes, word_hashes, words
 from readerpulse.llm.shared_keys import ENTRY, find, holders, received, shared, to_shards
 
 TABLES, HALF = 12, 3
@@ -32,10 +32,17 @@ _NUMBERS = np.random.default_rng(8).integers(0, 2**63, (2, 2 * TABLES * HALF), d
 _FACTORS = np.random.default_rng(9).integers(0, 2**63, HALF, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(column: pa.ChunkedArray | pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, sorted, end to end, and where each text's begin (plus the end)."""
+def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingle hashes of each text, sorted, end to end, and where each text's begin (plus the end).
+
+    Long columns come in several parts.
+    """
     data, rows = text_bytes(column)
-    data = LOWER[data]
+    for a, b in slices(rows):
+        yield sets_of(LOWER[data[rows[a]:rows[b]]], rows[a:b + 1] - rows[a], size)
+
+
+def sets_of(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = words(data, rows)
     hashes = word_hashes(data, starts, ends)
     counts = np.diff(first)
@@ -77,9 +84,11 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, first = shingle_sets(batch.column("text"), size)
-            found = [s.tobytes() for s in sketch(values, first)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), pa.array(found, pa.binary())],
+            counts, found = [], []
+            for values, first in shingle_sets(batch.column("text"), size):
+                counts.extend(np.diff(first))
+                found += [s.tobytes() for s in sketch(values, first)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(found, pa.binary())],
                                              names=["id", "n_shingles", "sketch"])
 
     return docs.mapInArrow(run, "id long, n_shingles long, sketch binary")
@@ -133,8 +142,8 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, first = shingle_sets(batch.column("text"), size)
-            found = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            found = [values[a:b].tobytes() for values, first in shingle_sets(batch.column("text"), size)
+                     for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,6 +29,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def slices(rows: np.ndarray, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of about ``size`` text bytes, to bound memory; a longer text stands alone."""
+    start = 0
+    while start < len(rows) - 1:
+        stop = max(start + 1, int(np.searchsorted(rows, rows[start] + size, "right")) - 1)
+        yield start, stop
+        start = stop
+
+
 def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     """An Arrow binary column whose row i holds ``data[starts[i]:starts[i + 1]]``."""
     return pa.LargeBinaryArray.from_buffers(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from readerpulse.llm.packed_text import IS_SPACE, binary_array, text_bytes
+from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes
 
 # The split rule of byte-level BPE vocabularies, with white space as Unicode defines it.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -47,8 +47,6 @@ def pieces(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         cut[3:-1] = (data[3:] == 0x20) & solid[2:-1] & ~doubtful[1:-2] & ~doubtful[:-3]
     cut[rows] = True
     starts = np.flatnonzero(cut)
-    if not len(data):
-        starts = np.zeros(1, np.int64)
     return binary_array(data, starts), np.searchsorted(starts, rows)
 
 
@@ -103,12 +101,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", limit
         model = Tokenizer.from_str(model)
         for batch in batches:
             data, rows = text_bytes(batch.column(batch.num_columns - 1))
-            cut, first = pieces(data, rows)
-            coded = cut.dictionary_encode()
-            sizes = count_pieces(coded.dictionary.cast(pa.large_string()).to_pylist(), model, single, special)
-            tokens = row_sums(sizes[coded.indices.to_numpy()] if len(data) else np.zeros(0), first if len(data) else rows)
+            tokens = [np.zeros(0, np.int64)]
+            for a, b in slices(rows, 16 << 20):
+                if rows[a] == rows[b]:
+                    tokens.append(np.zeros(b - a, np.int64))
+                    continue
+                cut, first = pieces(data[rows[a]:rows[b]], rows[a:b + 1] - rows[a])
+                coded = cut.dictionary_encode()
+                sizes = count_pieces(coded.dictionary.cast(pa.large_string()).to_pylist(), model, single, special)
+                tokens.append(row_sums(sizes[coded.indices.to_numpy()], first))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(rows)), pa.array(tokens)], names=names)
+                [*batch.columns[:-1], pa.array(np.diff(rows)), pa.array(np.concatenate(tokens))], names=names)
 
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens", "over_limit")]
     names = [*kept, "n_bytes", "n_tokens"]
