@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm import bpe_words, mixing, near_duplicates, repeated_windows, token_counts
+from readerpulse.llm import bpe_words, graph_search, mixing, near_duplicates, repeated_windows, token_counts, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pass reads each document, and its place in the mixture, when no source is read over 1.5 times."""
     return mixing.mix_sources(documents(spark, data_dir), max_repeats=1.5).select("doc_id", "source", "pass", "slot")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fifth."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return graph_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
