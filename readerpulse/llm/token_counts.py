@@ -24,6 +24,8 @@ from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_byt
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
               r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+ENCODED_AT_ONCE = 10_000
+
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The vocabulary strings that encode, alone, as exactly one token."""
@@ -72,7 +74,9 @@ def count_pieces(texts: list[str], tokenizer: Tokenizer, single: frozenset[str],
             if part not in single:
                 where.append((i, rest.setdefault(part, len(rest))))
     if where:
-        merged = np.array([len(e.ids) - 1 for e in tokenizer.encode_batch_fast(list(rest), add_special_tokens=False)])
+        rest = list(rest)
+        merged = np.array([len(e.ids) - 1 for a in range(0, len(rest), ENCODED_AT_ONCE) for e in
+                           tokenizer.encode_batch_fast(rest[a:a + ENCODED_AT_ONCE], add_special_tokens=False)])
         at = np.array(where)
         np.add.at(counts, at[:, 0], merged[at[:, 1]])
     return counts
@@ -102,7 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", limit
         for batch in batches:
             data, rows = text_bytes(batch.column(batch.num_columns - 1))
             tokens = [np.zeros(0, np.int64)]
-            for a, b in slices(rows, 16 << 20):
+            for a, b in slices(rows):
                 if rows[a] == rows[b]:
                     tokens.append(np.zeros(b - a, np.int64))
                     continue
