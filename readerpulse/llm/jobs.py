@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm import bpe_words, graph_search, mixing, near_duplicates, repeated_windows, token_counts, toxicity
+from readerpulse.llm import (bpe_words, graph_search, mixing, near_duplicates, repeated_windows, suffix_repeats,
+                              token_counts, toxicity)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return graph_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document, how many lie in 50-byte strings of an earlier document, and a digest of the rest."""
+    found = suffix_repeats.remove_repeated_bytes(documents(spark, data_dir).select("doc_id", "text"), size=50)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
