@@ -6,9 +6,10 @@ forms a key: TABLES**2 keys for 2 * TABLES * HALF minhashes. A pair of documents
 similarity s shares a key unless one collection has no match, which happens with a chance
 of at most 2 * (1 - s**HALF)**TABLES: 0.0004 at 0.8, 0.00002 at 0.85.
 
-Documents with one key are first compared with the smallest document of the key; those
-that differ too much from it are then compared with all other holders of the key outside
-their own component, so no link between documents that share a key is lost.
+Documents with one key are first compared with the smallest document of the key. That
+settles most clusters of candidates. In the others, every document outside the cluster's
+largest component is compared with the whole cluster, by counting common shingles in bulk
+and without a row for each pair, so no link between documents that share a key is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from readerpulse.llm.shared_keys import ENTRY, find, holders, received, shared,
 TABLES, HALF = 12, 3
 SKETCHES_PER_BLOCK = 2000
 BROADCAST_IDS = 500_000  # 8 bytes each
+CHUNK = 2000  # documents of a cluster compared with as many others in one task
 
 _NUMBERS = np.random.default_rng(8).integers(0, 2**63, (2, 2 * TABLES * HALF), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = np.random.default_rng(9).integers(0, 2**63, HALF, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -134,9 +136,9 @@ def shared_buckets(found: DataFrame) -> DataFrame:
         read, "key long, id long, first long")
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets are at least ``percent`` % alike."""
-    ids = kept(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``."""
+    ids = kept(ids.distinct())
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
@@ -146,6 +148,12 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                      for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
 
+    return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets are at least ``percent`` % alike."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
@@ -155,7 +163,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    sets = docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    sets = full_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), size)
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     possible = (F.length("x") * 100 >= F.length("y") * percent) & (F.length("y") * 100 >= F.length("x") * percent)
@@ -163,6 +171,52 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
         compare, "a long, b long").distinct()
 
 
+def unsettled(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, cluster, component, outside, chunks, parts) of clusters of over two documents in several components."""
+    rows = clusters.withColumnRenamed("node", "id").withColumnRenamed("component", "cluster").join(
+        groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = rows.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
+    sizes = sizes.where("all > 2 AND all > main.n").select(
+        "cluster", F.col("main.component").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / CHUNK).cast("int").alias("chunks"),
+        F.ceil(F.col("all") / CHUNK).cast("int").alias("parts"))
+    return rows.join(sizes, "cluster").withColumn("outside", F.col("component") != F.col("main")).drop("main")
+
+
+def links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of documents outside their cluster's largest component, one for each component they reach."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        mine = table["mine"].to_numpy()
+        sets = [np.frombuffer(b, np.uint64) for b in table["shingles"].to_pylist()]
+        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+        size = np.array([len(s) for s in sets])
+        xs, ys = np.flatnonzero(mine), np.flatnonzero(~mine)
+        links = set()
+        if len(xs) and len(ys):
+            index, owner = np.concatenate([sets[x] for x in xs]), np.repeat(np.arange(len(xs)), size[xs])
+            order = np.argsort(index, kind="stable")
+            index, owner = index[order], owner[order]
+            for y in ys:
+                low = np.searchsorted(index, sets[y])
+                count = np.searchsorted(index, sets[y], "right") - low
+                at = np.arange(count.sum()) + np.repeat(low - np.append(0, np.cumsum(count))[:-1], count)
+                common = np.bincount(owner[at], minlength=len(xs))
+                alike = xs[100 * common >= percent * (size[xs] + size[y] - common)]
+                links.update((x, component[y]) for x in ids[alike[component[alike] != component[y]]])
+        a, b = np.array(sorted(links), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    chunk = F.pmod(F.xxhash64("id"), "chunks")
+    part = F.pmod(F.xxhash64("id"), "parts")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - F.lit(1).cast("long")))
+    rows = members.join(sets, "id")
+    work = rows.where("outside").select("cluster", "id", "component", "shingles", F.lit(True).alias("mine"),
+                                        chunk.alias("chunk"), every("parts").alias("part"))
+    work = work.union(rows.select("cluster", "id", "component", "shingles", F.lit(False), every("chunks").alias("chunk"), part.alias("part")))
+    return work.groupBy("cluster", "chunk", "part").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -180,19 +234,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc
     copies = buckets.where("key IS NULL").select(F.col("first").alias("a"), F.col("id").alias("b"))
     tried = buckets.where("key IS NOT NULL").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = kept(confirmed(texts, tried, size, percent))
-    groups = components(links)
-
-    # Holders of a key that differ too much from its smallest document, against the other holders.
-    grouped = lambda frame, node: (frame.join(groups.withColumnRenamed("node", node), node, "left")
-                                   .withColumn("component", F.coalesce("component", node)))
-    holders_of = grouped(buckets.where("key IS NOT NULL"), "id")
-    apart = holders_of.join(groups.select(F.col("node").alias("first"), F.col("component").alias("other")), "first", "left").where(
-        "component <> coalesce(other, first)").select("key", F.col("id").alias("x"), F.col("component").alias("apart"))
-    rest = holders_of.join(apart, "key").where("component <> apart").select(
-        F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    rest = kept(rest.join(tried, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        links = links.union(confirmed(texts, rest, size, percent))
+    members = kept(unsettled(components(tried), components(links)))
+    if not members.isEmpty():
+        links = links.union(links_within(members, full_sets(texts, members.select("id"), size), percent))
     groups = components(links.union(copies))
     return (found.select(F.col("id"), "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
