@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from readerpulse.session import shared_dir
 
+ONE_PARTITION = 500_000  # links of 16 bytes
+
 
 def kept(frame: DataFrame) -> DataFrame:
     """``frame`` written to the shared checkpoint folder and read from there from now on."""
@@ -20,17 +22,22 @@ def components(links: DataFrame) -> DataFrame:
     Each step links all neighbours of a node to the smallest of them: first those larger
     than the node, then those smaller, until nothing changes. Rows only ever point to a
     smallest neighbour, so a node with any number of links is reduced before it is joined.
+    Up to ``ONE_PARTITION`` links need no shuffle.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     edges, before = kept(edges), None
+    small = edges.count() <= ONE_PARTITION
+    together = (lambda frame: frame.coalesce(1)) if small else (lambda frame: frame)
+    edges = together(edges).distinct()
     while True:
-        both = edges.union(edges.select("b", "a"))
+        both = together(edges.union(edges.select("b", "a")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(least.where("m < a").select("a", "m")).distinct()
+        large = kept(together(large.union(least.where("m < a").select("a", "m"))).distinct())
+        large = together(large)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
-        edges = kept(small.union(least.select("a", "m")).distinct())
+        lower = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
+        edges = together(kept(together(lower.union(least.select("a", "m"))).distinct()))
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
         if now == before:
             break

@@ -52,7 +52,9 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert near_duplicate_groups(docs.limit(0), 2).count() == 0
 
 
-def test_components_of_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("one_partition", [0, 1000])
+def test_components_of_chains_stars_and_rings(spark, monkeypatch, one_partition):
+    monkeypatch.setattr("readerpulse.llm.components.ONE_PARTITION", one_partition)
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(70, 71), (71, 72), (72, 70), (80, 80)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 5 for i in range(5, 60)}, 70: 70, 71: 70, 72: 70}
