@@ -1,28 +1,31 @@
 """BPE encoding and decoding through a table of the corpus's distinct words.
 
 Texts are cut at white space, which no token of the supported vocabularies spans. Each
-task replaces the words of a block of texts by positions in the block's own word list;
-the lists of all blocks meet in one table of distinct words, each word is encoded once,
-and its ids return to the blocks, where they take the words' places. Decoding looks every
-id up in the id-to-piece table of the vocabulary.
+task replaces the words of a block of texts by positions in the block's own word list. The
+lists of all blocks meet in shards of one table of distinct words, where each word is
+encoded once, and its ids return to the blocks in the order of their lists. Decoding looks
+every id up in the id-to-piece table of the vocabulary.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes, words
+from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes, word_hashes, words
 
 BLOCK_BYTES = 8 << 20
+ENCODED_AT_ONCE = 10_000
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -36,46 +39,79 @@ def load_tokenizer(path: str) -> Tokenizer:
     return model
 
 
-def pack_block(kept: pa.RecordBatch, data: np.ndarray, rows: np.ndarray) -> tuple[int, pa.Array, bytes]:
-    """A block's id, its distinct words, and its rows with words as positions in that list.
+@lru_cache(1)
+def parsed(model: str) -> Tokenizer:
+    """The tokenizer, built once in each Python worker."""
+    return Tokenizer.from_str(model)
+
+
+def pack_block(kept: pa.RecordBatch, data: np.ndarray, rows: np.ndarray, bits: int) -> tuple[int, list[tuple[int, bytes]], bytes]:
+    """A block's id, its distinct words by shard, and its rows with words as positions in that list.
 
     The id is a digest of the block, so a block made anew after a lost executor keeps it.
     """
     starts, ends, first = words(data, rows)
-    body = binary_array(data[~IS_SPACE[data]], np.concatenate([[0], np.cumsum(ends - starts)]))
-    coded = body.dictionary_encode()
-    codes = pa.ListArray.from_arrays(pa.array(first, pa.int32()), coded.indices.cast(pa.int32()))
+    coded = binary_array(data[~IS_SPACE[data]], np.append(0, np.cumsum(ends - starts))).dictionary_encode()
+    body, cuts = text_bytes(coded.dictionary)
+    shard = (word_hashes(body, cuts[:-1], cuts[1:]) >> np.uint64(64 - bits)).astype(np.int64)
+    order = pc.sort_indices(pa.table({"shard": shard, "word": coded.dictionary}),
+                            [("shard", "ascending"), ("word", "ascending")]).to_numpy()
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    codes = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(place[coded.indices.to_numpy()]))
     table = pa.RecordBatch.from_arrays([*kept.columns, codes], names=[*kept.schema.names, "__codes"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(table)
     payload = sink.getvalue().to_pybytes()
+    bounds = np.searchsorted(shard[order], np.arange(2**bits + 1))
+    distinct = coded.dictionary.take(pa.array(order))
+    pack = zstandard.ZstdCompressor().compress
+    lists = [(s, pack(b" ".join(distinct[bounds[s]:bounds[s + 1]].to_pylist()))) for s in np.flatnonzero(np.diff(bounds))]
     digest = hashlib.blake2b(payload, digest_size=8)
-    for buffer in coded.dictionary.buffers()[1:]:
-        digest.update(buffer or b"")
-    return int.from_bytes(digest.digest(), "little", signed=True), coded.dictionary, payload
+    for _, text in lists:
+        digest.update(text)
+    return int.from_bytes(digest.digest(), "little", signed=True), lists, payload
+
+
+def encode_shard(lists: list[bytes], tokenizer: Tokenizer, kind: type) -> list[bytes]:
+    """The ids of every list's words, each word followed by the largest number of ``kind``."""
+    unpack, pack = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
+    data, rows = text_bytes(pa.array(map(unpack, lists), pa.large_binary()))
+    starts, ends, first = words(data, rows)
+    coded = binary_array(data[~IS_SPACE[data]], np.append(0, np.cumsum(ends - starts))).dictionary_encode()
+    distinct, flat, lengths = coded.dictionary.cast(pa.large_string()), [], []
+    for at in range(0, len(distinct), ENCODED_AT_ONCE):
+        for found in tokenizer.encode_batch_fast(distinct[at:at + ENCODED_AT_ONCE].to_pylist(), add_special_tokens=False):
+            flat += [*found.ids, np.iinfo(kind).max]
+            lengths.append(len(found.ids) + 1)
+    flat, begin, lengths = np.array(flat, kind), np.append(0, np.cumsum(lengths)), np.array(lengths, np.int64)
+    code = coded.indices.to_numpy()
+    return [pack(gather(flat, begin[part], lengths[part])[0].tobytes()) for part in np.split(code, first[1:-1])]
+
+
+def gather(flat: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of ``flat`` that begin at ``begin``, end to end, and where each ends up (plus the end)."""
+    ends = np.append(0, np.cumsum(lengths)).astype(np.int64)
+    taken = np.repeat(begin - ends[:-1], lengths)
+    taken += np.arange(len(taken))
+    return flat[taken], ends
 
 
-def fill_block(payload: bytes, places: pa.Array, ids: pa.Array) -> pa.RecordBatch:
+def fill_block(payload: bytes, shards: pa.Table, kind: type) -> pa.Table:
     """The block's rows with every word replaced by its ids."""
     block = pa.ipc.open_stream(payload).read_next_batch()
     codes = block.column(block.num_columns - 1)
     word, first = codes.values.to_numpy(), codes.offsets.to_numpy()
-    flat, bounds = text_bytes(ids)
-    flat, bounds = flat.view(np.int32), bounds // 4
-    size = int(word.max()) + 1 if len(word) else 0
-    begin, length = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-    at = places.to_numpy()
-    begin[at], length[at] = bounds[:-1], np.diff(bounds)
-    if (length < 0).any():
+    unpack = zstandard.ZstdDecompressor().decompress
+    flat = np.frombuffer(b"".join(map(unpack, shards.sort_by("shard")["ids"].to_pylist())), kind)
+    stops = np.flatnonzero(flat == np.iinfo(kind).max)
+    if len(stops) != (word.max() + 1 if len(word) else 0):
         raise RuntimeError("a block changed between two readings of the documents; store the table before encoding it")
-    lengths = length[word]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    taken = np.repeat(begin[word] - ends[:-1], lengths)
-    taken += np.arange(len(taken))
-    lists = pa.LargeListArray.from_arrays(pa.array(ends[first]), pa.array(flat[taken]))
-    return pa.RecordBatch.from_arrays([*block.columns[:-1], lists.cast(pa.list_(pa.int32()))],
-                                      names=[*block.schema.names[:-1], "ids"])
+    begin = np.append(0, stops[:-1] + 1) if len(stops) else stops
+    ids, ends = gather(flat, begin[word], (stops - begin)[word])
+    lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids.astype(np.int32)))
+    return pa.table([*block.columns[:-1], lists], names=[*block.schema.names[:-1], "ids"])
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -88,44 +124,42 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     """
     model = load_tokenizer(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(model.to_str())
+    kind = np.uint16 if model.get_vocab_size() < 2**16 else np.uint32
     kept = [c for c in docs.columns if c not in (text, "ids")]
+    source = docs.select(*kept, F.col(text).cast("string").alias("__text"))
+    total = source.select(F.sum(F.octet_length("__text"))).first()[0] or 0
+    bits = max(1, (total // BLOCK_BYTES).bit_length())
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, bytes]], bytes]]:
         for batch in batches:
             data, rows = text_bytes(batch.column(batch.num_columns - 1))
             head = batch.select(range(batch.num_columns - 1))
             for a, b in slices(rows, BLOCK_BYTES):
-                part = head.slice(a, b - a)
-                block, distinct, payload = pack_block(part, data[rows[a]:rows[b]], rows[a:b + 1] - rows[a])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([distinct.cast(pa.binary())], pa.list_(pa.binary())),
-                     pa.array([payload], pa.binary())], names=["block", "words", "payload"])
-
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column("word").cast(pa.string()).to_pylist(),
-                                                add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, np.int32).tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids, batch.column("places")], names=["ids", "places"])
+                yield pack_block(head.slice(a, b - a), data[rows[a]:rows[b]], rows[a:b + 1] - rows[a], bits)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                found = batch.column("found").slice(i, 1).flatten()
-                yield fill_block(batch.column("payload")[i].as_py(), found.field("place"), found.field("ids"))
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, payload in blocks(batches):
+            yield pa.RecordBatch.from_pydict({"block": [block], "payload": [payload]})
 
-    source = docs.select(*kept, F.col(text).cast("string").alias("__text"))
-    blocks = source.mapInArrow(split, "block long, words array<binary>, payload binary")
-    places = (blocks.select("block", F.posexplode("words").alias("place", "word"))
-              .groupBy("word").agg(F.collect_list(F.struct("block", "place")).alias("places")))
-    found = (places.mapInArrow(encode_words, "ids binary, places array<struct<block:long,place:int>>")
-             .select("ids", F.explode("places").alias("at"))
-             .groupBy(F.col("at.block").alias("block"))
-             .agg(F.collect_list(F.struct(F.col("at.place").alias("place"), "ids")).alias("found")))
-    whole = blocks.select("block", "payload").join(found, "block", "left").select(
-        "payload", F.coalesce("found", F.array().cast("array<struct<place:int,ids:binary>>")).alias("found"))
-    return whole.mapInArrow(fill, docs.select(*kept).schema.add("ids", ArrayType(IntegerType())))
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found, _ in blocks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([s for s, _ in found], pa.int32()), pa.array([block] * len(found), pa.int64()),
+                 pa.array([w for _, w in found], pa.binary())], names=["shard", "block", "words"])
+
+    def encode_words(table: pa.Table) -> pa.Table:
+        ids = encode_shard(table["words"].to_pylist(), parsed(shared.value), kind)
+        return pa.table({"shard": table["shard"], "block": table["block"], "ids": pa.array(ids, pa.binary())})
+
+    def fill(texts: pa.Table, shards: pa.Table) -> pa.Table:
+        # Equal blocks of repeated rows share an id, and so have each shard as often as there are blocks.
+        shards = shards.group_by("shard", use_threads=False).aggregate([("ids", "first")]).rename_columns(["shard", "ids"])
+        return pa.concat_tables([fill_block(p, shards, kind) for p in texts["payload"].to_pylist()])
+
+    found = source.mapInArrow(lists, "shard int, block long, words binary").groupBy("shard").applyInArrow(
+        encode_words, "shard int, block long, ids binary")
+    return source.mapInArrow(texts, "block long, payload binary").groupBy("block").cogroup(
+        found.groupBy("block")).applyInArrow(fill, docs.select(*kept).schema.add("ids", ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
