@@ -25,12 +25,15 @@ ENTRY = "shard int, block int, keys binary, docs binary"
 
 
 class Blocks:
-    """``docs`` with a ``__block`` column; about ``size`` text bytes share a block."""
+    """``docs`` with a ``__block`` column; about ``size`` text bytes share a block.
 
-    def __init__(self, docs: DataFrame, doc_id: str, text: str, size: int = BLOCK_BYTES):
+    ``finer`` doubles the number of key shards so many times, where shards hold more than keys.
+    """
+
+    def __init__(self, docs: DataFrame, doc_id: str, text: str, size: int = BLOCK_BYTES, finer: int = 0):
         total = docs.select(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
         self.count = total // size + 1
-        self.bits = max(1, (self.count - 1).bit_length())  # of a key, that pick its shard
+        self.bits = max(1, (self.count - 1).bit_length() + finer)  # of a key, that pick its shard
         self.columns = docs.columns
         # Copies of a text differ in their ids and so spread over the blocks.
         self.rows = docs.withColumn("__block", F.pmod(F.xxhash64(doc_id, text), F.lit(self.count)).cast("int"))

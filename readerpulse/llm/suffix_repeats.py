@@ -132,7 +132,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
     named like the results are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "removed", "kept_bytes", "__block")
-    blocks = Blocks(docs, doc_id, text, 2 << 20)
+    blocks = Blocks(docs, doc_id, text, 2 << 20, finer=2)
     bits, names, gram = blocks.bits, docs.columns, min(GRAM, size)
 
     def anchors(table: pa.Table) -> Anchors:

@@ -40,7 +40,7 @@ def made_up(seed, size):
 
 @pytest.mark.parametrize("size", [3, 50])
 def test_matches_comparison_of_all_windows(spark, size, monkeypatch):
-    monkeypatch.setattr("readerpulse.llm.shared_keys.Blocks.__init__.__defaults__", (5000,))
+    monkeypatch.setattr("readerpulse.llm.shared_keys.Blocks.__init__.__defaults__", (5000, 0))
     rows = made_up(size, size)
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, n_words int")
     found = remove_repeats(docs, size).collect()
