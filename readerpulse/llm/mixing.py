@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_WORDS = 100_000
+LEAST_BLOCKS = 16  # of a source, so that a partial pass can stop near its budget
 BROADCAST_ROWS = 100_000
 STEPS = 50  # each halves the range of the exponent
 
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 1.5, target_entropy
     docs = docs.drop("pass", "slot", "__source", "__block")
     weights = source_weights(docs, source, text, max_repeats, target_entropy, budget)
     weights = weights.select(F.col("source").alias("__source"), "passes",
-                             F.ceil(F.greatest(F.col("words") / BLOCK_WORDS, F.lit(1))).alias("blocks"),
+                             F.ceil(F.greatest(F.col("words") / BLOCK_WORDS, F.lit(LEAST_BLOCKS))).alias("blocks"),
                              (F.col("words") * (F.col("passes") - F.floor("passes"))).alias("last"))
     blocked = docs.join(within(weights), F.col(source).eqNullSafe(F.col("__source")))
     blocked = blocked.withColumn("__block", F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), "blocks"))
