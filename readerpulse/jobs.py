@@ -110,17 +110,17 @@ def events_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active devices per day; events without a time form one NULL day."""
-    return events.daily_active_users(Lake(spark, root).events())
+    return events.daily_active_users(Lake(spark, root).event_rows())
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active devices per ISO calendar week (not rolling)."""
-    return events.weekly_active_users(Lake(spark, root).events())
+    return events.weekly_active_users(Lake(spark, root).event_rows())
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active devices per calendar month."""
-    return events.monthly_active_users(Lake(spark, root).events())
+    return events.monthly_active_users(Lake(spark, root).event_rows())
 
 
 def timespent_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -150,12 +150,12 @@ def device_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_7day_active_users(spark: SparkSession, root: str) -> DataFrame:
     """For each day in the activity span, distinct devices active in the trailing window."""
-    return events.rolling_7day_active_users(Lake(spark, root).events())
+    return events.rolling_7day_active_users(Lake(spark, root).event_rows())
 
 
 def stickiness_dau_mau(spark: SparkSession, root: str) -> DataFrame:
     """Per month: distinct devices, mean daily active devices over days with events, and their ratio."""
-    return events.stickiness_dau_mau(Lake(spark, root).events())
+    return events.stickiness_dau_mau(Lake(spark, root).event_rows())
 
 
 def engagement_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def top_content(spark: SparkSession, root: str) -> DataFrame:
 
 def active_week_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per device: active weeks and the longest run of consecutive weeks."""
-    return lifecycle.active_week_streaks(Lake(spark, root).events())
+    return lifecycle.active_week_streaks(Lake(spark, root).event_rows())
 
 
 # Fact reports ---------------------------------------------------------------
@@ -198,17 +198,19 @@ def category_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Active devices, events and mean time per event by campaign; unknown devices are NULL, not organic."""
-    return combined.campaign_effectiveness(Lake(spark, root).fact(with_content=False))
+    lake = Lake(spark, root)
+    return combined.campaign_totals(lake.with_users(combined.device_totals(lake.events())))
 
 
 def engagement_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Active devices, events and time per platform."""
-    return combined.engagement_by_platform(Lake(spark, root).fact(with_content=False))
+    lake = Lake(spark, root)
+    return combined.platform_totals(lake.with_users(combined.device_totals(lake.events())))
 
 
 def dau_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active devices per day and platform."""
-    return combined.dau_by_platform(Lake(spark, root).fact(with_content=False))
+    return combined.dau_by_platform(Lake(spark, root).active_days())
 
 
 def author_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -228,60 +230,60 @@ def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
     """Each day's active devices split by install date: that day, earlier, or unknown/later."""
-    return combined.new_vs_returning_daily(Lake(spark, root).fact(with_content=False))
+    return combined.new_vs_returning_daily(Lake(spark, root).active_days())
 
 
 def activation_by_install_day(spark: SparkSession, root: str) -> DataFrame:
     """Per install date: installs, those ever active, those active on the install day."""
     lake = Lake(spark, root)
-    return combined.activation_by_install_day(lake.users(), lake.events())
+    return combined.activation_by_install_day(lake.users(), lake.event_rows())
 
 
 # Retention and churn --------------------------------------------------------
 
 def retention_d1(spark: SparkSession, root: str) -> DataFrame:
     """Share of active devices with an event exactly one day after install."""
-    return lifecycle.retention_d1(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_d1(Lake(spark, root).active_days())
 
 
 def retention_w1(spark: SparkSession, root: str) -> DataFrame:
     """Share of active devices with an event 1 to 7 days after install."""
-    return lifecycle.retention_w1(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_w1(Lake(spark, root).active_days())
 
 
 def retention_m1(spark: SparkSession, root: str) -> DataFrame:
     """Share of active devices with an event 1 to 30 days after install."""
-    return lifecycle.retention_m1(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_m1(Lake(spark, root).active_days())
 
 
 def retention_all_windows(spark: SparkSession, root: str) -> DataFrame:
     """Day-1, week-1 and month-1 retention from one pass over the fact."""
-    return lifecycle.retention_all_windows(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_all_windows(Lake(spark, root).active_days())
 
 
 def retention_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     """Retention of active devices per acquisition campaign."""
-    return lifecycle.retention_by_campaign(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_by_campaign(Lake(spark, root).active_days())
 
 
 def retention_by_install_week(spark: SparkSession, root: str) -> DataFrame:
     """Install-week cohorts of active devices with retained counts per window."""
-    return lifecycle.retention_by_install_week(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_by_install_week(Lake(spark, root).active_days())
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """For each day 1..``days`` after install, the share of active devices active that exact day."""
-    return lifecycle.retention_curve(Lake(spark, root).fact(with_content=False))
+    return lifecycle.retention_curve(Lake(spark, root).active_days())
 
 
 def weekly_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per week: active devices and those absent the following calendar week."""
-    return lifecycle.weekly_churn(Lake(spark, root).fact(with_users=False, with_content=False))
+    return lifecycle.weekly_churn(Lake(spark, root).event_rows())
 
 
 def weekly_churn_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Weekly active and churned devices within each platform."""
-    return lifecycle.weekly_churn_by_platform(Lake(spark, root).fact(with_content=False))
+    return lifecycle.weekly_churn_by_platform(Lake(spark, root).active_days())
 
 
 def category_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +298,7 @@ def category_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_activity_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active devices per (install-week cohort, activity week)."""
-    return lifecycle.cohort_activity_matrix(Lake(spark, root).fact(with_content=False))
+    return lifecycle.cohort_activity_matrix(Lake(spark, root).active_days())
 
 
 # Approximate ----------------------------------------------------------------

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerpulse.functions.parsing import epoch_millis_timestamp
 from readerpulse.operators import cleaning
-from readerpulse.operators.enrich import enrich
-from readerpulse.operators.joins import DEFAULT_BROADCAST_BYTES
+from readerpulse.operators.enrich import enrich, user_dimension
+from readerpulse.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from readerpulse.plans.events import active_days
 from readerpulse.schemas import DATASET_TABLES, REQUIRED_COLUMNS
 from readerpulse.session import shared_dir, use_utc
 from readerpulse.sources.tables import read_landed_csv, read_landed_files, read_raw
@@ -100,6 +101,19 @@ class Lake:
         return enrich(self.events(), self.users() if with_users else None,
                       self.content() if with_content else None, self.max_broadcast_bytes)
 
+    def with_users(self, devices: DataFrame) -> DataFrame:
+        """``devices`` with the attributes of each row's device, NULL where it is unknown.
+
+        Meant for rows already reduced per device or device-day, so that a
+        busy device brings few rows to the join.
+        """
+        users = user_dimension(self.users())
+        return devices.join(broadcast_if_small(users, self.max_broadcast_bytes), "deviceid", "left")
+
+    def active_days(self) -> DataFrame:
+        """One row per device and day with events, with the device's attributes."""
+        return self.with_users(active_days(self.event_rows()))
+
     # Outputs
     def output_path(self, name: str) -> str:
         """Stable output location for ``name`` of this data folder, under the shared folder."""

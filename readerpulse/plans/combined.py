@@ -51,17 +51,32 @@ def category_engagement(fact: DataFrame) -> DataFrame:
             .orderBy(*desc("interactions"), *asc_last("category")))
 
 
+def device_totals(events: DataFrame, *attributes: str) -> DataFrame:
+    """Events, events with a time spent, and their total time for each device.
+
+    ``attributes`` names device columns (one value per device) to keep.
+    """
+    return events.groupBy("deviceid", *attributes).agg(
+        _rows("events"), F.count("timespent").alias("timed"), F.sum("timespent").alias("time"))
+
+
+def campaign_totals(devices: DataFrame) -> DataFrame:
+    """Campaign effectiveness from one row of totals per device."""
+    mean = F.try_divide(F.sum("time"), F.sum("timed"))
+    return (devices.groupBy("campaign_id")
+            .agg(_rows("users"), F.sum("events").alias("total_events"), F.round(mean, 2).alias("avg_timespent"))
+            .orderBy(*desc("users"), *asc_last("campaign_id")))
+
+
 def campaign_effectiveness(fact: DataFrame) -> DataFrame:
     """Active devices, events and mean time per event by campaign; unknown devices are NULL, not organic."""
-    return (fact.groupBy("campaign_id")
-            .agg(_devices("users"), _rows("total_events"), F.round(F.avg("timespent"), 2).alias("avg_timespent"))
-            .orderBy(*desc("users"), *asc_last("campaign_id")))
+    return campaign_totals(device_totals(fact, "campaign_id"))
 
 
-def engagement_by_platform(fact: DataFrame) -> DataFrame:
-    """Active devices, events and time per platform."""
-    return (fact.groupBy("platform")
-            .agg(_devices("users"), _rows("total_events"), F.sum("timespent").alias("total_time"))
+def platform_totals(devices: DataFrame) -> DataFrame:
+    """Active devices, events and time per platform, from one row of totals per device."""
+    return (devices.groupBy("platform")
+            .agg(_rows("users"), F.sum("events").alias("total_events"), F.sum("time").alias("total_time"))
             .withColumn("avg_timespent", F.col("total_time") / F.col("total_events"))
             .orderBy(*desc("users"), *asc_last("platform")))
 

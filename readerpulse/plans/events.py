@@ -70,14 +70,24 @@ def hourly_activity_profile(events: DataFrame) -> DataFrame:
 
 
 def device_activity_summary(events: DataFrame) -> DataFrame:
-    """One activity profile per device."""
-    day = utc_day("event_ts")
-    return events.groupBy("deviceid").agg(
+    """One activity profile per device, summed up from its days."""
+    days = events.groupBy("deviceid", utc_day("event_ts").alias("day")).agg(
         F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(day).alias("active_days"),
-        F.count_distinct(week_start(day)).alias("active_weeks"),
-        F.sum("timespent").alias("total_time"))
+        F.count(F.lit(1)).alias("events"), F.sum("timespent").alias("total_time"))
+    return days.groupBy("deviceid").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("events").alias("events"), F.count("day").alias("active_days"),
+        F.count_distinct(week_start("day")).alias("active_weeks"),
+        F.sum("total_time").alias("total_time"))
+
+
+def active_days(events: DataFrame) -> DataFrame:
+    """One row per device and UTC day with events; ``event_ts`` is the start of the day.
+
+    Events without a time give one row with a NULL ``event_ts``. Reports that
+    only ask on which days a device was active read this in place of events.
+    """
+    return events.select("deviceid", F.date_trunc("day", "event_ts").alias("event_ts")).distinct()
 
 
 def device_days(events: DataFrame) -> DataFrame:
@@ -89,19 +99,19 @@ def device_days(events: DataFrame) -> DataFrame:
 def rolling_7day_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:
     """For each day in the activity span, distinct devices active in the trailing window.
 
-    Each active (device, day) covers the ``window_days`` days starting at it;
-    counting distinct devices per covered day gives the trailing count without
-    any per-day rescan. The calendar of the span fills days without events.
+    A device counts from each active day until ``window_days`` later or its
+    next active day, if that is sooner, so it never counts twice. The running
+    sum of those starts and ends over the calendar of the span is the count.
     """
     dd = device_days(events)
-    covered = dd.select("deviceid", F.explode(
-        F.sequence("day", F.date_add("day", window_days - 1))).alias("day"))
-    counts = covered.groupBy("day").agg(_devices("active_7d"))
+    until = F.least(F.date_add("day", window_days), F.lead("day").over(Window.partitionBy("deviceid").orderBy("day")))
+    turns = dd.select("day", until.alias("until")).select(F.inline(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("change")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+    changes = turns.groupBy("day").agg(F.sum("change").alias("change"))
     span = dd.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    return (calendar.join(counts, "day", "left")
-            .select("day", F.coalesce("active_7d", F.lit(0)).cast("bigint").alias("active_7d"))
-            .orderBy("day"))
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day"))  # one row per calendar day
+    return calendar.join(changes, "day", "left").select("day", running.alias("active_7d")).orderBy("day")
 
 
 def stickiness_dau_mau(events: DataFrame) -> DataFrame:
@@ -143,14 +153,15 @@ def engagement_concentration(events: DataFrame, fractions: tuple[float, ...] = (
 def top_content(events: DataFrame, content: DataFrame, k: int = 10, event: str = "Opened") -> DataFrame:
     """The ``k`` most opened articles with reach, time and article attributes.
 
-    The ranking runs on events alone; only the ``k`` winners (a proven-small
-    side) are broadcast to pick up author and language.
+    The ranking runs on events alone. Only the ``k`` winners are broadcast to
+    the articles, and only the attributes found there come back.
     """
     ranked = (events.where(F.col("eventname") == event).groupBy("content_id")
               .agg(F.count(F.lit(1)).alias("opens"), _devices("devices"), F.sum("timespent").alias("total_time"))
               .orderBy(*desc("opens", "devices"), *asc_last("content_id")).limit(k))
     attrs = content.select(F.col("_id").alias("content_id"), "author", "newsLanguage")
-    return (attrs.join(F.broadcast(ranked), "content_id", "right")
+    found = attrs.join(F.broadcast(ranked.select("content_id")), "content_id")
+    return (ranked.join(F.broadcast(found), "content_id", "left")
             .select("content_id", "opens", "devices", "total_time", "author", "newsLanguage")
             .orderBy(*desc("opens", "devices"), *asc_last("content_id")))
 
@@ -186,5 +197,4 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select("deviceid", F.timestamp_micros("start_us").alias("session_start"),
                     F.timestamp_micros("end_us").alias("session_end"),
                     ((F.col("end_us") - F.col("start_us")) / F.lit(1e6)).alias("duration_seconds"),
-                    F.col("events").cast("bigint").alias("events"), F.col("articles").cast("bigint").alias("articles"))
-            .orderBy("deviceid", "session_start"))
+                    F.col("events").cast("bigint").alias("events"), F.col("articles").cast("bigint").alias("articles")))

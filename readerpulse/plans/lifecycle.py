@@ -38,8 +38,7 @@ def device_retention(fact: DataFrame, windows: dict[str, tuple[int, int]] = RETE
     """
     offset = days_after_install(fact)
     flags = [F.bool_or(offset.between(lo, hi)).alias(name) for name, (lo, hi) in windows.items()]
-    extra = [F.max(c).alias(c) for c in carry]
-    return fact.groupBy("deviceid").agg(*flags, *extra)
+    return fact.groupBy("deviceid", *carry).agg(*flags)
 
 
 def _share(flag: str):

@@ -37,6 +37,9 @@ def test_job_on_empty_landing(spark, empty, name):
         assert [tuple(r) for r in rows] == [ZERO_ROW[name]]
     elif name == "raw_schema_check":
         assert all(r.ok for r in rows)
+    elif name == "column_null_profile":
+        assert len(rows) == sum(len(raw_schema(d)) for d in ("User", "Event", "Content"))
+        assert all(tuple(r)[2:] == (0, 0, 0, 0) for r in rows)
     elif name == "engagement_concentration":
         assert rows == []
     elif name in ("cleaning_rejects", "conflicting_duplicates", "sql_views", "parquet_repartitioned"):

@@ -57,3 +57,31 @@ def test_shuffle_join_fallback_gives_the_same_fact(spark, data_dir):
         assert same_rows(big.collect(), expected)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+DEVICE_DAY_REPORTS = ["dau_by_platform", "retention_d1", "retention_w1", "retention_m1", "retention_all_windows", "retention_by_campaign",
+                      "retention_by_install_week", "retention_curve", "weekly_churn_by_platform", "cohort_activity_matrix",
+                      "new_vs_returning_daily"]
+
+
+@pytest.mark.parametrize("name", [*DEVICE_DAY_REPORTS, "campaign_effectiveness", "engagement_by_platform"])
+def test_events_are_reduced_before_the_join_to_users(spark, data_dir, monkeypatch, name):
+    from readerpulse import lake
+    monkeypatch.setattr(lake, "broadcast_if_small", lambda df, most=0: df)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    # The events are the join's left side: its first lines hold their aggregate.
+    left = plan[plan.rindex(", (deviceid"):].split("eventtimestamp", 1)[0]
+    assert "Aggregate [deviceid" in left
+
+
+@pytest.mark.parametrize("name", [*DEVICE_DAY_REPORTS, "daily_active_users", "weekly_active_users", "monthly_active_users",
+                                  "rolling_7day_active_users", "stickiness_dau_mau", "weekly_churn", "active_week_streaks",
+                                  "activation_by_install_day"])
+def test_active_device_reports_never_shuffle_whole_event_keys(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert not any("hashpartitioning" in line and "content_id" in line for line in plan.splitlines())

@@ -222,6 +222,15 @@ def test_segments_cover_every_device_and_separate(spark, folder, clean):
     assert seg["segment"].value_counts().max() <= 0.8 * len(seg)
 
 
+def test_segments_tell_rare_categories_apart(spark):
+    """Devices that differ only in which of many equally rare categories they read."""
+    from readerpulse.plans import models
+    rows = [(f"d{i}", "2024-01-01 10:00:00", 5.0, [f"common{c}" for c in range(9)] + [f"rare{i % 2}"] * 9) for i in range(20)]
+    fact = spark.createDataFrame(rows, "deviceid string, t string, timespent double, categories_array array<string>")
+    found = models.engagement_segments(fact.selectExpr("*", "timestamp(t) AS event_ts"), k=2).collect()
+    assert {(int(r.deviceid[1:]) % 2, r.segment) for r in found} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_recommendations_beat_random_on_held_out_events(spark, data_dir):
     """Train on the first 80% of time, then count recommended articles read later."""
     from pyspark.sql import functions as F
