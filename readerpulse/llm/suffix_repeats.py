@@ -4,7 +4,8 @@ Neighbouring 50-byte windows that share an anchor (see ``Anchors``) form a stret
 Stretches whose anchor several documents hold meet in the shard of that anchor, so all
 copies of a window are in one shard. Each shard sorts the suffixes of its distinct stretches
 by induced sorting; permuted common prefixes then show which neighbours in that order share
-50 bytes, and so the smallest document of every window.
+50 bytes, and so the smallest document of every window. A distinct stretch that is alone with
+its anchor shares no window with any other, so it is left out of the sorting.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from readerpulse.llm.repeated_windows import intervals
 from readerpulse.llm.shared_keys import Anchors, Blocks, find, ids_of, in_id_order, received, shared_anchors
 
 GRAM = 24
-SENT = "shard int, block int, keys binary, docs binary, several binary, lengths binary, texts binary"
+SENT = "shard int, block int, keys binary, anchors binary, docs binary, several binary, lengths binary, texts binary"
 FOUND = "block int, keys binary, docs binary, starts binary, stops binary"
 
 
@@ -166,8 +167,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
             cuts = np.searchsorted(shard, np.arange(2**bits + 1))
             for s in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[s], cuts[s + 1])
-                row_of = (s, table["__block"][0].as_py(), key[starts][part].tobytes(), first[part].tobytes(), (first != last)[part].tobytes(),
-                          (end - begin)[one][part].astype(np.int32).tobytes(), b"".join(data[begin[i]:end[i]].tobytes() for i in one[part]))
+                row_of = (s, table["__block"][0].as_py(), key[starts][part].tobytes(), anchor[one][part].tobytes(), first[part].tobytes(),
+                          (first != last)[part].tobytes(), (end - begin)[one][part].astype(np.int32).tobytes(), b"".join(data[begin[i]:end[i]].tobytes() for i in one[part]))
                 for column, value in zip(out, row_of):
                     out[column].append(value)
         return pa.table({c: pa.array(v, pa.int32() if c in ("shard", "block") else pa.binary()) for c, v in out.items()})
@@ -178,14 +179,23 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         coded = binary_array(load("texts", np.uint8), np.append(0, np.cumsum(lengths, dtype=np.int64))).dictionary_encode()
         code, smallest = coded.indices.to_numpy(), np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(smallest, code, docs)
-        first, rows = first_documents(coded.dictionary, smallest, size)
-        # Runs of windows with one smallest document, for each distinct stretch.
-        windows = np.diff(rows) - size
-        at = np.repeat(rows[:-1] - np.append(0, np.cumsum(windows))[:-1], windows) + np.arange(windows.sum())
-        owner = np.repeat(np.arange(len(windows)), windows)
-        new = np.append(True, (first[at[1:]] != first[at[:-1]]) | (owner[1:] != owner[:-1]))
-        run = np.flatnonzero(new)
-        start, stop, whose, run_doc = (at[run] - rows[owner[run]], at[np.append(run[1:], len(at)) - 1] - rows[owner[run]] + 1, owner[run], first[at[run]])
+        anchor, windows = np.empty(len(smallest), np.uint64), np.empty(len(smallest), np.int64)
+        anchor[code], windows[code] = load("anchors", np.uint64), lengths - size + 1
+        _, group, times = np.unique(anchor, return_inverse=True, return_counts=True)
+        # Runs of windows with one smallest document, for each distinct stretch: those alone with their anchor are one run.
+        alone, met = np.flatnonzero(times[group] == 1), np.flatnonzero(times[group] > 1)
+        start, stop, whose, run_doc = np.zeros(len(alone), np.int64), windows[alone], alone, smallest[alone]
+        if len(met):
+            first, rows = first_documents(coded.dictionary.take(pa.array(met)), smallest[met], size)
+            begin = np.append(0, np.cumsum(windows[met]))
+            at = np.repeat(rows[:-1] - begin[:-1], windows[met]) + np.arange(begin[-1])
+            owner = np.repeat(np.arange(len(met)), windows[met])
+            run = np.flatnonzero(np.append(True, (first[at[1:]] != first[at[:-1]]) | (owner[1:] != owner[:-1])))
+            last, owner = at[np.append(run[1:], len(at)) - 1], owner[run]
+            start, stop = np.append(start, at[run] - rows[owner]), np.append(stop, last - rows[owner] + 1)
+            whose, run_doc = np.append(whose, met[owner]), np.append(run_doc, first[at[run]])
+            order = np.argsort(whose, kind="stable")
+            start, stop, whose, run_doc = start[order], stop[order], whose[order], run_doc[order]
         bounds = np.searchsorted(whose, np.arange(len(windows) + 1))
         count = np.diff(bounds)[code]
         each = np.repeat(bounds[code] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
