@@ -3,6 +3,7 @@ evaluation), no cartesian products and no nested-loop joins, and filters
 reaching the Parquet scan."""
 
 import inspect
+import re
 
 import pytest
 
@@ -75,7 +76,8 @@ def test_events_are_reduced_before_the_join_to_users(spark, data_dir, monkeypatc
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     # The events are the join's left side: its first lines hold their aggregate.
-    left = plan[plan.rindex(", (deviceid"):].split("eventtimestamp", 1)[0]
+    join = list(re.finditer(r"Join \w+, .*deviceid#\d+ = deviceid#\d+", plan))[-1]
+    left = plan[join.end():].split("eventtimestamp", 1)[0]
     assert "Aggregate [deviceid" in left
 
 
