@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes, word_hashes, words
 
 BLOCK_BYTES = 8 << 20
-ENCODED_AT_ONCE = 10_000
+ENCODED_AT_ONCE = 10_000  # words
+DECODED_AT_ONCE = 1_000_000  # ids
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -162,26 +163,43 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
         found.groupBy("block")).applyInArrow(fill, docs.select(*kept).schema.add("ids", ArrayType(IntegerType())))
 
 
-def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
+def id_digests(lists: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """How many ids each list has, and their SHA-256 as little-endian 32-bit integers."""
+    flat = lists.flatten().to_numpy().astype("<u4", copy=False)
+    bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    return pa.array(np.diff(bounds), pa.int64()), pa.array(
+        [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+
+
+def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", digest: bool = False) -> DataFrame:
     """``encoded`` with a ``decoded`` text column, special tokens kept.
 
     Ids outside the vocabulary and NULL ids give nothing; NULL or empty arrays give an
-    empty text. Only vocabularies whose pieces are joined by spaces are supported.
+    empty text. Only vocabularies whose pieces are joined by spaces are supported. With
+    ``digest``, n_tokens and ids_sha256 (see :func:`id_digests`) take the place of the ids.
     """
     model = load_tokenizer(tokenizer_file)
     if model.decoder is not None:
         raise ValueError(f"{tokenizer_file}: pieces are not simply joined by spaces")
     table = [model.id_to_token(i) for i in range(model.get_vocab_size())]
     shared = encoded.sparkSession.sparkContext.broadcast(table)
+    encoded = encoded.drop("decoded", *(["n_tokens", "ids_sha256"] if digest else []))
+    schema = (encoded.drop(ids) if digest else encoded).select("*").schema
+    if digest:
+        schema = schema.add("n_tokens", "long").add("ids_sha256", "string")
+    schema = schema.add("decoded", "string")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.string())
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            step = max(1, batch.num_rows * 4_000_000 // max(1, len(lists.flatten())))
+            at = batch.schema.get_field_index(ids)
+            step = max(1, batch.num_rows * DECODED_AT_ONCE // max(1, len(batch.column(at).flatten())))
             for start in range(0, max(1, batch.num_rows), step):
                 part = batch.slice(start, step)
-                rows = lists.slice(start, step).fill_null([])
+                rows = part.column(at).fill_null([])
+                columns = part.columns
+                if digest:
+                    columns = [*columns[:at], *columns[at + 1:], *id_digests(rows)]
                 flat = rows.flatten()
                 bounds = np.concatenate([[0], np.cumsum(rows.value_lengths().to_numpy())])
                 known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces))).fill_null(False)
@@ -189,25 +207,6 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFra
                     bounds = np.concatenate([[0], np.cumsum(known.to_numpy(zero_copy_only=False))])[bounds]
                     flat = flat.filter(known)
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces.take(flat)), " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
-
-    encoded = encoded.drop("decoded")
-    return encoded.mapInArrow(look_up, encoded.select("*").schema.add("decoded", "string"))
-
-
-def with_id_digest(encoded: DataFrame, ids: str = "ids") -> DataFrame:
-    """``encoded`` with n_tokens and ids_sha256 (of the ids as little-endian 32-bit integers) in place of its ids."""
-    kept = [c for c in encoded.columns if c != ids]
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            flat = lists.flatten().to_numpy().astype("<u4", copy=False)
-            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            hashes = [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(bounds), pa.int64()), pa.array(hashes, pa.string())],
-                names=[*kept, "n_tokens", "ids_sha256"])
+                yield pa.RecordBatch.from_arrays([*columns, texts], names=schema.names)
 
-    schema = encoded.select(*kept).schema.add("n_tokens", "long").add("ids_sha256", "string")
-    return encoded.select(*kept, F.col(ids)).mapInArrow(digest, schema)
+    return encoded.mapInArrow(look_up, schema)
