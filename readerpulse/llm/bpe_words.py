@@ -10,16 +10,17 @@ every id up in the id-to-piece table of the vocabulary.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from readerpulse.llm.packed_text import IS_SPACE, binary_array, slices, text_bytes, word_hashes, words
@@ -28,6 +29,9 @@ BLOCK_BYTES = 8 << 20
 ENCODED_AT_ONCE = 10_000  # words
 DECODED_AT_ONCE = 1_000_000  # ids
 
+Run = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Step = Callable[[SparkSession, StructType], tuple[Run, StructType]]  # from the schema before a step: its function, the schema after it
+
 
 def load_tokenizer(path: str) -> Tokenizer:
     model = Tokenizer.from_file(path)
@@ -115,13 +119,14 @@ def fill_block(payload: bytes, shards: pa.Table, kind: type) -> pa.Table:
     return pa.table([*block.columns[:-1], lists], names=[*block.schema.names[:-1], "ids"])
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", then: Step | None = None) -> DataFrame:
     """``docs`` with an ``ids`` column (array of int) in place of its text.
 
     Every row gives one row, repeated rows included; NULL and empty texts give an empty
     array; an input column named ``ids`` is replaced. ``docs`` needs a column besides its text. ``docs`` is read twice and must give
     the same rows in the same order both times, as a stored table does; otherwise the job
-    fails rather than mix up ids.
+    fails rather than mix up ids. ``then`` is a further step on the result, such as a
+    :func:`decoder`, that runs in the same Python process.
     """
     model = load_tokenizer(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(model.to_str())
@@ -130,6 +135,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     source = docs.select(*kept, F.col(text).cast("string").alias("__text"))
     total = source.select(F.sum(F.octet_length("__text"))).first()[0] or 0
     bits = max(1, (total // BLOCK_BYTES).bit_length())
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType()))
+    run, schema = then(docs.sparkSession, schema) if then else (None, schema)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, bytes]], bytes]]:
         for batch in batches:
@@ -155,41 +162,41 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     def fill(texts: pa.Table, shards: pa.Table) -> pa.Table:
         # Equal blocks of repeated rows share an id, and so have each shard as often as there are blocks.
         shards = shards.group_by("shard", use_threads=False).aggregate([("ids", "first")]).rename_columns(["shard", "ids"])
-        return pa.concat_tables([fill_block(p, shards, kind) for p in texts["payload"].to_pylist()])
+        filled = pa.concat_tables([fill_block(p, shards, kind) for p in texts["payload"].to_pylist()])
+        return pa.Table.from_batches(run(filled.to_batches())) if run else filled
 
     found = source.mapInArrow(lists, "shard int, block long, words binary").groupBy("shard").applyInArrow(
         encode_words, "shard int, block long, ids binary")
     return source.mapInArrow(texts, "block long, payload binary").groupBy("block").cogroup(
-        found.groupBy("block")).applyInArrow(fill, docs.select(*kept).schema.add("ids", ArrayType(IntegerType())))
+        found.groupBy("block")).applyInArrow(fill, schema)
 
 
 def id_digests(lists: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """How many ids each list has, and their SHA-256 as little-endian 32-bit integers."""
-    flat = lists.flatten().to_numpy().astype("<u4", copy=False)
+    """How many ids each list has, and their SHA-256 as little-endian 32-bit integers (NULL as -1)."""
+    flat = lists.flatten().fill_null(-1).to_numpy().astype("<u4", copy=False)
     bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     return pa.array(np.diff(bounds), pa.int64()), pa.array(
         [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
 
 
-def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", digest: bool = False) -> DataFrame:
-    """``encoded`` with a ``decoded`` text column, special tokens kept.
-
-    Ids outside the vocabulary and NULL ids give nothing; NULL or empty arrays give an
-    empty text. Only vocabularies whose pieces are joined by spaces are supported. With
-    ``digest``, n_tokens and ids_sha256 (see :func:`id_digests`) take the place of the ids.
-    """
+def decoder(tokenizer_file: str, ids: str = "ids", digest: bool = False) -> Step:
+    """The step that :func:`decode` runs on Arrow batches."""
     model = load_tokenizer(tokenizer_file)
     if model.decoder is not None:
         raise ValueError(f"{tokenizer_file}: pieces are not simply joined by spaces")
     table = [model.id_to_token(i) for i in range(model.get_vocab_size())]
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-    encoded = encoded.drop("decoded", *(["n_tokens", "ids_sha256"] if digest else []))
-    schema = (encoded.drop(ids) if digest else encoded).select("*").schema
-    if digest:
-        schema = schema.add("n_tokens", "long").add("ids_sha256", "string")
-    schema = schema.add("decoded", "string")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def step(spark: SparkSession, schema: StructType) -> tuple[Run, StructType]:
+        fields = [f for f in schema if not (digest and f.name == ids)]
+        fields += [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType())] if digest else []
+        out = StructType([*fields, StructField("decoded", StringType())])
+        return look_up(spark.sparkContext.broadcast(table), ids, digest, out.names), out
+
+    return step
+
+
+def look_up(shared: Broadcast, ids: str, digest: bool, names: list[str]) -> Run:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.string())
         for batch in batches:
             at = batch.schema.get_field_index(ids)
@@ -207,6 +214,18 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", digest: bo
                     bounds = np.concatenate([[0], np.cumsum(known.to_numpy(zero_copy_only=False))])[bounds]
                     flat = flat.filter(known)
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces.take(flat)), " ")
-                yield pa.RecordBatch.from_arrays([*columns, texts], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, texts], names=names)
+
+    return run
+
+
+def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", digest: bool = False) -> DataFrame:
+    """``encoded`` with a ``decoded`` text column, special tokens kept.
 
-    return encoded.mapInArrow(look_up, schema)
+    Ids outside the vocabulary and NULL ids give nothing; NULL or empty arrays give an
+    empty text. Only vocabularies whose pieces are joined by spaces are supported. With
+    ``digest``, n_tokens and ids_sha256 (see :func:`id_digests`) take the place of the ids.
+    """
+    encoded = encoded.drop("decoded", *(["n_tokens", "ids_sha256"] if digest else []))
+    run, schema = decoder(tokenizer_file, ids, digest)(encoded.sparkSession, encoded.select("*").schema)
+    return encoded.mapInArrow(run, schema)

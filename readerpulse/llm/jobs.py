@@ -28,8 +28,8 @@ def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's word-BPE ids and of the text decoded from them."""
     file = tokenizer_file("word_bpe_49k.json")
-    encoded = bpe_words.encode(documents(spark, data_dir).select("doc_id", "text"), file)
-    return bpe_words.decode(encoded, file, digest=True).select(
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return bpe_words.encode(docs, file, then=bpe_words.decoder(file, digest=True)).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

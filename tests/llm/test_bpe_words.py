@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from readerpulse.llm.bpe_words import decode, encode
+from readerpulse.llm.bpe_words import decode, decoder, encode
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -31,9 +31,9 @@ def test_ids_and_texts_match_the_tokenizer(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)] * 2, "doc_id long, text string, ids string")
     found = same(spark, docs)
     want = [(r.doc_id, r.decoded, len(r.ids), hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()) for r in found.collect()]
-    digests = decode(encode(docs, FILE), FILE, digest=True)
-    assert sorted((r.doc_id, r.decoded, r.n_tokens, r.ids_sha256) for r in digests.collect()) == sorted(want)
-    assert "ids" not in digests.columns
+    for digests in decode(found, FILE, digest=True), encode(docs, FILE, then=decoder(FILE, digest=True)):
+        assert sorted((r.doc_id, r.decoded, r.n_tokens, r.ids_sha256) for r in digests.collect()) == sorted(want)
+        assert "ids" not in digests.columns
 
 
 def test_corpus_and_empty_table(spark, data_dir):
