@@ -22,7 +22,7 @@ from readerpulse.incremental import (
 from readerpulse.lake import Lake
 from readerpulse.operators import cleaning, quality
 from readerpulse.operators.enrich import enrich
-from readerpulse.plans import approx, combined, content, events, lifecycle, models, users
+from readerpulse.plans import approx, combined, content, events, lifecycle, models, trends, users
 from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT, VALID_EVENT_NAMES, raw_schema
 from readerpulse.session import run_dir
 from readerpulse.sources.tables import read_raw_csv, read_table, register_views, write_raw_csv, write_table
@@ -239,6 +239,23 @@ def activation_by_install_day(spark: SparkSession, root: str) -> DataFrame:
     return combined.activation_by_install_day(lake.users(), lake.event_rows())
 
 
+def content_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and content language: opens, and those within 24 hours after the article was created."""
+    lake = Lake(spark, root)
+    return trends.content_freshness(lake.events(), lake.content())
+
+
+def trending_articles(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the ten articles whose distinct readers rose most over the day before."""
+    return trends.trending_articles(Lake(spark, root).event_rows())
+
+
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform, how far devices take an article along Shown, Opened, Front, Back and Shared in that order."""
+    lake = Lake(spark, root)
+    return trends.ordered_funnel(lake.with_users(trends.steps_reached(lake.event_rows())))
+
+
 # Retention and churn --------------------------------------------------------
 
 def retention_d1(spark: SparkSession, root: str) -> DataFrame:
@@ -357,6 +374,12 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
                                         "articles": lake.raw_content()})
 
 
+def unreadable_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw text that its date, time or number column cannot read, with how often it occurs."""
+    lake = Lake(spark, root)
+    return quality.unreadable_values(lake.raw_users(), lake.raw_events(), lake.raw_content())
+
+
 def raw_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset: required columns absent from its raw table, and whether it may be cleaned."""
     return quality.raw_schema_check(spark, Lake(spark, root).raw_all())
@@ -397,6 +420,14 @@ def clean_users(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each device's record, with the time span in which it held, and return them."""
+    lake = Lake(spark, root)
+    out = lake.output_path("history/users")
+    write_table(cleaning.user_history(lake.raw_users(), lake.landed_files()), out)
+    return spark.read.parquet(out)
+
+
 def clean_events(spark: SparkSession, root: str, files: int = 5) -> DataFrame:
     """Write the clean events table in ``files`` files and return it."""
     lake = Lake(spark, root)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerpulse.functions.parsing import (
@@ -20,6 +20,7 @@ from readerpulse.functions.parsing import (
     with_event_time,
     zero_if_missing,
 )
+from readerpulse.operators.joins import broadcast_if_small
 from readerpulse.schemas import (
     ORGANIC_CAMPAIGN,
     OTHER_LANGUAGE,
@@ -87,12 +88,12 @@ def prefer_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 # Users -----------------------------------------------------------------
 
-def typed_users(raw: DataFrame) -> DataFrame:
-    """Row rules of user cleaning, before the one-row-per-device step."""
+def typed_users(raw: DataFrame, *extra: str) -> DataFrame:
+    """Row rules of user cleaning, before the one-row-per-device step; ``extra`` columns are kept as they are."""
     require_columns(raw.columns, "User")
     return (require_keys(raw, USER_KEY)
             .select("deviceid", "lang", "district", F.upper("platform").alias("platform"),
-                    strict_date("install_dt").alias("install_dt"), "campaign_id"))
+                    strict_date("install_dt").alias("install_dt"), "campaign_id", *extra))
 
 
 def user_preference() -> list[Column]:
@@ -109,10 +110,10 @@ def pick_users(typed: DataFrame) -> DataFrame:
                       ["lang", "district", "platform", "install_dt", "campaign_id"])
 
 
-def finish_users(picked: DataFrame) -> DataFrame:
+def finish_users(picked: DataFrame, *extra: str) -> DataFrame:
     """Fill dimension defaults: organic campaign, unknown district."""
     return fill_defaults(picked, {"campaign_id": ORGANIC_CAMPAIGN, "district": UNKNOWN_DISTRICT}).select(
-        "deviceid", "lang", "district", "platform", "install_dt", "campaign_id")
+        "deviceid", "lang", "district", "platform", "install_dt", "campaign_id", *extra)
 
 
 def clean_users(raw: DataFrame) -> DataFrame:
@@ -120,6 +121,28 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return finish_users(pick_users(typed_users(raw)))
 
 
+def user_history(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every version of each device's record, with the time span in which it held.
+
+    Each landed file gives one record per device, picked and typed as in
+    :func:`clean_users`. A version starts with a device's first record and
+    with each one that differs from the record before it. Files follow each
+    other by landing time, then name; files that the manifest lacks come first.
+    """
+    attributes = ["lang", "district", "platform", "install_dt", "campaign_id"]
+    records = finish_users(prefer_one(typed_users(raw, "src_file"), [*USER_KEY, "src_file"], user_preference(), attributes), "src_file")
+    files = manifest.select(F.col("file_name").alias("src_file"), "landed_at")
+    in_order = Window.partitionBy("deviceid").orderBy(F.asc_nulls_first("landed_at"), "src_file")
+    record = F.struct(*attributes)
+    before = F.lag(record).over(in_order)
+    versions = (records.join(broadcast_if_small(files), "src_file", "left")
+                .withColumn("changed", before.isNull() | ~record.eqNullSafe(before)).where("changed"))
+    following = F.lead(F.struct("landed_at")).over(in_order)
+    return versions.select(
+        "deviceid", F.row_number().over(in_order).alias("version"), *attributes, F.col("landed_at").alias("valid_from"),
+        following["landed_at"].alias("valid_to"), following.isNull().alias("is_current"))
+
+
 # Events ----------------------------------------------------------------
 
 def valid_events(raw: DataFrame) -> DataFrame:

@@ -317,3 +317,61 @@ OUTLIER_EVENTS_SQL = over_clean("SELECT * FROM clean_events WHERE timespent > 10
 HOURLY_WINDOWS_SQL = over_clean(
     "SELECT date_trunc('hour', event_ts) AS window_start, eventname, count(*) AS events, "
     "count(DISTINCT deviceid) AS devices FROM clean_events WHERE event_ts IS NOT NULL GROUP BY 1, 2")
+
+CONTENT_FRESHNESS_SQL = over_clean(
+    ", o AS (SELECT CAST(event_ts AS DATE) AS day, newsLanguage, epoch_us(event_ts) - epoch_us(createdAt) AS age "
+    "FROM clean_events JOIN clean_content ON content_id = _id "
+    "WHERE eventname = 'Opened' AND event_ts IS NOT NULL AND createdAt IS NOT NULL) "
+    "SELECT day, newsLanguage, count(*) AS opens, count(*) FILTER (WHERE age BETWEEN 0 AND 86400000000) AS fresh_opens, "
+    "count(*) FILTER (WHERE age BETWEEN 0 AND 86400000000) / count(*) AS fresh_share FROM o GROUP BY 1, 2")
+TRENDING_ARTICLES_SQL = over_clean(
+    ", r AS (SELECT CAST(event_ts AS DATE) AS day, content_id, count(DISTINCT deviceid) AS readers FROM clean_events "
+    "WHERE eventname = 'Opened' AND event_ts IS NOT NULL GROUP BY 1, 2), "
+    "d AS (SELECT r.*, coalesce(p.readers, 0) AS previous_readers, r.readers - coalesce(p.readers, 0) AS rise "
+    "FROM r LEFT JOIN r p ON p.content_id = r.content_id AND p.day = r.day - 1) "
+    "SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, readers DESC, content_id) AS INT) AS rank, "
+    "content_id, readers, previous_readers, rise FROM d WHERE rise > 0 QUALIFY rank <= 10")
+
+
+def _step(number: int, name: str) -> str:
+    return (f"s{number} AS (SELECT s.deviceid, s.content_id, min(e.event_ts) AS at FROM s{number - 1} s JOIN clean_events e "
+            f"ON e.deviceid = s.deviceid AND e.content_id = s.content_id AND e.eventname = '{name}' AND e.event_ts >= s.at "
+            "GROUP BY 1, 2)")
+
+
+_STEPS = ["Shown", "Opened", "Front", "Back", "Shared"]
+ORDERED_FUNNEL_SQL = over_clean(
+    ", s0 AS (SELECT deviceid, content_id, min(event_ts) AS at FROM clean_events WHERE event_ts IS NOT NULL GROUP BY 1, 2), "
+    + ", ".join(_step(i, name) for i, name in enumerate(_STEPS, 1)) + ", reached AS ("
+    + " UNION ALL ".join(f"SELECT deviceid, {i} AS step FROM s{i}" for i in range(1, 6)) + "), "
+    "totals AS (SELECT platform, step, count(*) AS pairs FROM reached LEFT JOIN clean_users USING (deviceid) GROUP BY 1, 2), "
+    "names AS (SELECT unnest(range(1, 6)) AS step, unnest(['Shown', 'Opened', 'Front', 'Back', 'Shared']) AS eventname) "
+    "SELECT f.platform, CAST(n.step AS INT) AS step, n.eventname, coalesce(t.pairs, 0) AS pairs, "
+    "coalesce(t.pairs, 0) / f.pairs AS share_of_shown FROM totals f CROSS JOIN names n "
+    "LEFT JOIN totals t ON t.step = n.step AND t.platform IS NOT DISTINCT FROM f.platform WHERE f.step = 1")
+
+_MILLIS = "try_cast(regexp_extract(eventtimestamp, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)"
+UNREADABLE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS rows FROM {table} "
+    f"WHERE {column} IS NOT NULL AND ({unreadable}) GROUP BY 3" for table, column, unreadable in [
+        ("app_users", "install_dt", "NOT regexp_matches(install_dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$') "
+                                    "OR try_cast(substr(install_dt, 1, 10) AS DATE) IS NULL"),
+        ("app_events", "eventtimestamp", f"{_MILLIS} IS NULL OR {_MILLIS} NOT BETWEEN -62135596800000 AND 253402300799999"),
+        ("app_events", "timespent", "try_cast(timespent AS DOUBLE) IS NULL OR isnan(try_cast(timespent AS DOUBLE))"),
+        ("articles", "createdAt", "NOT regexp_matches(createdAt, "
+                                  "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z?$') "
+                                  "OR try_cast(replace(replace(createdAt, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL")])
+USER_HISTORY_SQL = over_clean(
+    ", typed AS (SELECT deviceid, src_file, lang, district, upper(platform) AS platform, CASE WHEN regexp_matches(install_dt, "
+    "'^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$') THEN try_cast(substr(install_dt, 1, 10) AS DATE) END AS install_dt, campaign_id "
+    "FROM app_users WHERE deviceid IS NOT NULL), "
+    "records AS (SELECT deviceid, src_file, landed_at, {'lang': lang, 'district': coalesce(district, 'Unknown'), "
+    "'platform': platform, 'install_dt': install_dt, 'campaign_id': coalesce(campaign_id, 'organic')} AS r "
+    "FROM typed LEFT JOIN landed_files ON file_name = src_file QUALIFY row_number() OVER (PARTITION BY deviceid, src_file "
+    "ORDER BY install_dt NULLS LAST, lang NULLS LAST, district NULLS LAST, platform NULLS LAST, campaign_id NULLS LAST) = 1), "
+    "versions AS (SELECT * FROM records WINDOW w AS (PARTITION BY deviceid ORDER BY landed_at NULLS FIRST, src_file) "
+    "QUALIFY lag(r) OVER w IS NULL OR r IS DISTINCT FROM lag(r) OVER w) "
+    "SELECT deviceid, CAST(row_number() OVER w AS INT) AS version, r.lang AS lang, r.district AS district, r.platform AS platform, "
+    "r.install_dt AS install_dt, r.campaign_id AS campaign_id, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to, "
+    "lead(deviceid) OVER w IS NULL AS is_current FROM versions "
+    "WINDOW w AS (PARTITION BY deviceid ORDER BY landed_at NULLS FIRST, src_file)")
