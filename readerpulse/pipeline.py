@@ -17,8 +17,8 @@ from readerpulse.lake import Lake
 from readerpulse.operators import cleaning
 from readerpulse.operators.enrich import enrich
 from readerpulse.plans import combined, content, events, lifecycle, users
-from readerpulse.schemas import DATASET_TABLES, MissingColumnsError, require_columns
-from readerpulse.sources.landing import land
+from readerpulse.schemas import DATASET_TABLES, require_columns
+from readerpulse.sources.landing import land, open_source
 from readerpulse.sources.tables import raw_table_path, write_table
 
 # The reports a refresh writes, by the table each one reads.
@@ -78,14 +78,11 @@ def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files:
         written.append((name, stored.count()))
         return stored
 
+    for dataset, path in sources.items():
+        _step("ingest_datasets", lambda: require_columns(open_source(spark, dataset, path).columns, dataset))
     landing = _step("ingest_datasets", lambda: land(spark, sources, f"{out}/raw"))
     save("ingest_datasets", landing)
     raw = {d: spark.read.parquet(f"{out}/raw/{d}") for d in sources}
-    for dataset, df in raw.items():
-        try:
-            require_columns(df.columns, dataset)
-        except MissingColumnsError as exc:
-            raise RefreshError(str(exc)) from exc
 
     clean_users = save("clean_users", cleaning.clean_users(raw["User"]))
     clean_events = save("clean_events", cleaning.clean_events(raw["Event"]), files=event_files)

@@ -50,7 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     required, because a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own checkpoint folder ends in a name that is new in every session.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)

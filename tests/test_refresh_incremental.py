@@ -83,21 +83,41 @@ def test_full_refresh_counts_match_each_output(spark, landing):
     assert out == {r.output: r.rows for r in pipeline.full_refresh(spark, landing).collect()}
 
 
-def test_incremental_events_survive_a_stop_before_the_ledger(spark, landing):
+def test_a_damaged_part_file_leaves_every_landing_as_it_was(spark, landing):
+    dest, damaged = tempfile.mkdtemp(prefix="dest-"), tempfile.mkdtemp(prefix="damaged-")
+    good = {"User": f"{landing}/app_users.parquet", "Event": f"{landing}/app_events.parquet"}
+    land(spark, good, dest)
+    before = {d: sorted(os.listdir(f"{dest}/{d}")) for d in good}
+    source = f"{damaged}/app_events.parquet"
+    Lake(spark, landing).raw_events().coalesce(1).write.parquet(source)
+    part = [f for f in os.listdir(source) if f.endswith(".parquet")][0]
+    with open(f"{source}/{part}", "r+b") as file:  # deliberately overwritten bytes in the middle of the rows
+        file.seek(4)
+        file.write(b"\xff" * 200)
+    os.remove(f"{source}/.{part}.crc")
+    with pytest.raises(LandingError, match="Event"):
+        land(spark, {"User": good["User"], "Event": source}, dest)
+    assert {d: sorted(os.listdir(f"{dest}/{d}")) for d in good} == before
+
+
+def test_outputs_lie_in_the_configured_folder(spark, landing):
+    assert Lake(spark, landing).output_path("x").startswith(spark.conf.get("spark.checkpoint.dir") + "/readerpulse-outputs/")
+
+
+def test_incremental_events_survive_a_stop_before_the_commit(spark, landing):
     lake = Lake(spark, landing)
     state = tempfile.mkdtemp(prefix="inc-")
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
-    files, _ = table.run_once(max_files=1)
-    assert files == ["e1"]
-    # A stop after the merge committed but before the ledger was written:
-    # the next run merges e2 again on top of e1's rows.
-    ledger = table.ledger
-
-    def skip_record(*args, **kwargs):
-        return None
-    ledger.record, saved = skip_record, ledger.record
-    table.run_once(max_files=1)
-    ledger.record = saved
+    assert table.run_once(max_files=1) == ["e1"]
+    first = table.table().collect()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+    table.store.commit = stop  # the new partitions are written, but not published
+    with pytest.raises(KeyboardInterrupt):
+        table.run_once(max_files=1)
+    restarted = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
+    assert same_rows(restarted.table().collect(), first)
     restarted = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
     result = restarted.run_all(files_per_run=1)
     assert same_rows(result.collect(), lake.events().collect())
@@ -111,6 +131,7 @@ def test_incremental_daily_active_users_equals_batch(spark, landing):
     state = tempfile.mkdtemp(prefix="dau-")
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
     report = IncrementalDailyActive(spark, table, f"{state}/dau")
+    table.run_once()  # stopped before the report was updated
     table.run_all(files_per_run=1, after_run=report.update)
     assert same_rows(report.report().collect(), jobs.daily_active_users(spark, landing).collect())
 
@@ -185,7 +206,7 @@ def test_first_merge_with_only_untimed_events(spark):
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
     report = IncrementalDailyActive(spark, table, f"{state}/dau")
     table.run_once(max_files=1)
-    report.update([None])
+    report.update()
     assert dict(report.report().dtypes)["day"] == "date"
     table.run_all(files_per_run=1, after_run=report.update)
     assert same_rows(table.table().collect(), lake.events().collect())
