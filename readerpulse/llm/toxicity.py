@@ -10,6 +10,7 @@ regression on labelled documents that the dictionaries have not seen.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from readerpulse.llm.packed_text import IS_SPACE, LOWER, binary_array, slices, t
 SAMPLE = 2000  # labelled documents of each class that are read for training, at most
 DICTIONARY_BYTES = 60_000
 THRESHOLDS = (1, 2, 4, 6)  # bytes saved
-TYPICAL_SHARE = 0.02  # of toxic documents that hold a word, for it to be typical of them
+EVIDENCE = 12  # log-likelihood ratio from which a word is typical: ten toxic documents of a thousand, if no ordinary one has it
 TAIL = b"\0" * 12  # no match begins in the last bytes of a window or of a dictionary
 
 
@@ -64,14 +65,40 @@ def features(column: pa.Array, model: Model) -> Iterator[np.ndarray]:
         yield np.column_stack([np.ones(b - a), *map(np.log1p, counts), *(10 * c / (length + 20) for c in counts), np.log1p(length)])
 
 
+def without_copies(texts: list[bytes]) -> list[bytes]:
+    """One of each group of near copies, which would make every word they share look frequent.
+
+    Two texts count as copies if a smallest hash of their five-word shingles agrees, under one of three hash functions.
+    """
+    seen, kept = set(), []
+    for text in texts:
+        found = text.split()
+        shingles = np.array([zlib.crc32(b" ".join(found[i:i + 5])) for i in range(max(1, len(found) - 4))], np.uint32)
+        smallest = {(k, int((shingles * np.uint32(k)).min())) for k in (2654435761, 2246822519, 3266489917)}
+        if seen.isdisjoint(smallest):
+            kept.append(text)
+        seen |= smallest
+    return kept
+
+
+def typical(toxic: int, ordinary: int, share: float) -> bool:
+    """Whether so many toxic documents hold a word by more than chance, at ``share`` toxic documents for each ordinary one.
+
+    Only the word's own counts matter, so a language or topic with few toxic documents has its words too.
+    """
+    expected = share * (ordinary + 1)
+    return toxic >= 3 and toxic > 5 * expected and toxic * math.log(toxic / expected) - (toxic - expected) > EVIDENCE
+
+
 def dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Text typical of each class; words go where the larger share of documents holds them, commonest last."""
+    toxic, ordinary = without_copies(toxic), without_copies(ordinary)
     held = [Counter(w for text in texts for w in set(text.split())) for texts in (toxic, ordinary)]
     share = len(toxic) / max(1, len(ordinary))
-    typical = {w for w, n in held[0].items() if n >= max(3, TYPICAL_SHARE * len(toxic)) and n > 5 * share * (held[1][w] + 1)}
-    usual = [w for w, n in held[1].items() if n >= 3 and w not in typical]
+    leaning = {w for w, n in held[0].items() if typical(n, held[1][w], share)}
+    usual = [w for w, n in held[1].items() if n >= 3 and w not in leaning]
     plain = b" ".join(sorted(usual, key=lambda w: (held[1][w], w)))[-DICTIONARY_BYTES:]
-    return plain + b" " + b" ".join(sorted(typical, key=lambda w: (held[0][w], w)))[-DICTIONARY_BYTES:] + b" ", plain + b" "
+    return plain + b" " + b" ".join(sorted(leaning, key=lambda w: (held[0][w], w)))[-DICTIONARY_BYTES:] + b" ", plain + b" "
 
 
 def fit(x: np.ndarray, y: np.ndarray, importance: np.ndarray) -> np.ndarray:

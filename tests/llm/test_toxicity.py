@@ -27,3 +27,12 @@ def test_odd_rows(spark):
     one = toxicity.score(docs, toxicity.train(docs, labels.where("toxic = 0"))).select("score").distinct().collect()
     assert len(one) == 1 and one[0].score < 0.05
     assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_words_of_a_language_with_few_toxic_documents():
+    # Made-up texts: "vile" and the invented words "gronk" and "copied" stand for insults.
+    text = lambda i, last: b" ".join(b"word%d" % (i * k % 997) for k in range(3, 12)) + b" " + last
+    toxic = [text(i, b"gronk" if i % 100 == 0 else b"vile") for i in range(1000)]
+    leaning, plain = toxicity.dictionaries(toxic + [b"one text with many copies copied"] * 30, [text(i, b"fine") for i in range(1000, 2000)])
+    assert b" gronk " in leaning and b" vile " in leaning and b" copied " not in leaning
+    assert b" gronk " not in plain and b" fine " in plain
