@@ -79,8 +79,11 @@ def to_shards(block: int, keys: np.ndarray, docs: np.ndarray | None, bits: int,
                      "keys": part(sent), "docs": pa.nulls(len(full), pa.binary()) if docs is None else part(docs)})
 
 
-def shared(entries: DataFrame) -> DataFrame:
-    """For each block and shard: its keys that several documents hold, with the smallest document of each."""
+def shared(entries: DataFrame, many: int | None = None) -> DataFrame:
+    """For each block and shard: its keys that several documents hold, with the smallest document of each.
+
+    Short keys with at least ``many`` entries come back twice; every block has one or two entries of a key it holds.
+    """
 
     def meet(table: pa.Table) -> pa.Table:
         short = table["docs"].null_count > 0
@@ -94,6 +97,9 @@ def shared(entries: DataFrame) -> DataFrame:
         times = np.diff(np.append(starts, len(keys)))
         several = np.empty(len(keys), bool)
         several[order] = np.repeat(times > 1, times)
+        copies = np.ones(len(keys), np.int64)
+        if short and many is not None:
+            copies[order] = np.repeat(1 + (times >= many), times)
         first = None
         if not short:
             docs = np.concatenate([np.frombuffer(b, np.int64) for b in table["docs"].to_pylist()])
@@ -105,7 +111,7 @@ def shared(entries: DataFrame) -> DataFrame:
             held = keys[at:at + size]
             mine[1:] &= held[1:] != held[:-1]
             if mine.any():
-                out.append((block, held[mine].tobytes(), None if short else first[at:at + size][mine].tobytes()))
+                out.append((block, np.repeat(held[mine], copies[at:at + size][mine]).tobytes(), None if short else first[at:at + size][mine].tobytes()))
             at += size
         shard = table["shard"][0].as_py()
         return pa.table({"shard": pa.array([shard] * len(out), pa.int32()), "block": pa.array([o[0] for o in out], pa.int32()),
@@ -155,8 +161,8 @@ class Anchors:
         return np.flatnonzero(new)
 
 
-def shared_anchors(blocks: Blocks, doc_id: str, anchors: Callable[[pa.Table], Anchors]) -> DataFrame:
-    """For each block, the short keys of its anchors that several documents hold."""
+def shared_anchors(blocks: Blocks, doc_id: str, anchors: Callable[[pa.Table], Anchors], many: int | None = None) -> DataFrame:
+    """For each block, the short keys of its anchors that several documents hold; twice from ``many`` entries on."""
     bits = blocks.bits
 
     def send(table: pa.Table) -> pa.Table:
@@ -166,7 +172,7 @@ def shared_anchors(blocks: Blocks, doc_id: str, anchors: Callable[[pa.Table], An
         keys, _ = holders(found.key[runs], ids_of(table, doc_id)[found.row[runs]])
         return to_shards(table["__block"][0].as_py(), keys, None, bits, short=True)
 
-    return shared(blocks.apply(send, ENTRY))
+    return shared(blocks.apply(send, ENTRY), many)
 
 
 def with_shared_anchor(found: Anchors, back: pa.Table, bits: int) -> np.ndarray:

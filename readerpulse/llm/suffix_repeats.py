@@ -6,6 +6,10 @@ copies of a window are in one shard. Each shard sorts the suffixes of its distin
 by induced sorting; permuted common prefixes then show which neighbours in that order share
 50 bytes, and so the smallest document of every window. A distinct stretch that is alone with
 its anchor shares no window with any other, so it is left out of the sorting.
+
+An anchor that many blocks hold may have a stretch from nearly every document. Its stretches
+are cut into single windows, which meet by a hash of their own bytes instead, spread over all
+shards, and need no sorting.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from readerpulse.llm.repeated_windows import intervals
 from readerpulse.llm.shared_keys import Anchors, Blocks, find, ids_of, in_id_order, received, shared_anchors
 
 GRAM = 24
+MANY = 64  # entries of an anchor, one or two a block, from which its stretches are cut into windows
 SENT = "shard int, block int, keys binary, anchors binary, docs binary, several binary, lengths binary, texts binary"
 FOUND = "block int, keys binary, docs binary, starts binary, stops binary"
 
@@ -141,23 +146,36 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         return Anchors(byte_values(data), rows, size, gram)
 
     def stretches(table: pa.Table):
-        """Bytes and row bounds, and for each stretch: its row, first and last byte (plus one), anchor and hash."""
+        """Bytes, row bounds and windows; for each stretch its row, first and last byte (plus one) and anchor; a hash of byte ranges."""
         data, rows = text_bytes(table[text].cast(pa.string()))
         values = byte_values(data)
         found = Anchors(values, rows, size, gram)
         runs = found.runs()
         begin, end = found.start[runs], found.start[np.append(runs[1:], len(found.start)) - 1] + size if len(runs) else runs
         total = np.append(np.uint64(0), np.cumsum(values * powers(_BASE, len(values)), dtype=np.uint64))
-        hashes = (total[end] - total[begin]) * powers(pow(_BASE, -1, 2**64), len(values) + 1)[begin]
-        return data, rows, found.row[runs], begin, end, found.key[runs], mix(hashes + mix((end - begin).astype(np.uint64)))
+
+        def hashed(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+            hashes = (total[end] - total[begin]) * powers(pow(_BASE, -1, 2**64), len(values) + 1)[begin]
+            return mix(hashes + mix((end - begin).astype(np.uint64)))
+
+        return data, rows, found, found.row[runs], begin, end, found.key[runs], hashed
 
     def send(table: pa.Table, back: pa.Table) -> pa.Table:
         out = {c.split()[0]: [] for c in SENT.split(", ")}
         if table.num_rows and back.num_rows:
             table = in_id_order(table, doc_id)
-            data, _, row, begin, end, anchor, key = stretches(table)
-            held = np.flatnonzero(find(received(back, bits)[0], anchor >> np.uint64(32 - bits))[1])
-            held = held[np.lexsort((key[held], anchor[held]))]
+            data, _, _, row, begin, end, anchor, hashed = stretches(table)
+            known, wanted = received(back, bits)[0], anchor >> np.uint64(32 - bits)
+            at, held = find(known, wanted)
+            cut = held & (np.append(known, known[-1:] + np.uint64(1))[at + 1] == wanted)  # came back twice
+            whole, cut = np.flatnonzero(held & ~cut), np.flatnonzero(cut)
+            count = end[cut] - begin[cut] - size + 1
+            single = np.repeat(begin[cut] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
+            row = np.append(row[whole], np.repeat(row[cut], count))
+            begin, end = np.append(begin[whole], single), np.append(end[whole], single + size)
+            key = hashed(begin, end)
+            anchor = np.append(anchor[whole], key[len(whole):])
+            held = np.lexsort((key, anchor))
             key, ids = key[held], ids_of(table, doc_id)[row[held]]
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else held
             last = np.maximum.reduceat(ids, starts) if len(key) else ids
@@ -208,12 +226,18 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         return pa.table({"block": table["block"], "keys": pack(keys[item]), "docs": pack(run_doc[each]), "starts": pack(start[each]), "stops": pack(stop[each])})
 
     def remove(table: pa.Table, back: pa.Table) -> pa.Table:
-        data, rows, row, begin, _, _, key = stretches(table)
+        data, rows, found, row, begin, end, _, hashed = stretches(table)
         change = np.zeros(len(data) + 1, np.int32)
         load = lambda name, kind: np.frombuffer(b"".join(back[name].to_pylist()), kind)
         keys = load("keys", np.uint64)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
+        # Stretches that were sent whole, and windows that were sent alone; most windows fail a look at their leading bits.
+        key, window = hashed(begin, end), hashed(found.start, found.start + size)
+        leading = np.zeros(1 << 20, bool)
+        leading[keys >> np.uint64(44)] = True
+        alone = np.flatnonzero(leading[window >> np.uint64(44)])
+        row, begin, key = np.append(row, found.row[alone]), np.append(begin, found.start[alone]), np.append(key, window[alone])
         low = np.searchsorted(keys, key)
         count = np.searchsorted(keys, key, "right") - low
         entry = order[np.repeat(low - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())]
@@ -227,7 +251,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         return pa.table([*(table[c] for c in names), pa.array(np.diff(rows)), pa.array(np.diff(rows) - np.diff(kept)), intervals(gone, rows),
                          binary_array(data[~gone], kept).cast(pa.binary())], names=[*names, "n_bytes", "n_removed", "removed", "kept_bytes"])
 
-    sent = blocks.apply_with(shared_anchors(blocks, doc_id, anchors), send, SENT)
+    sent = blocks.apply_with(shared_anchors(blocks, doc_id, anchors, MANY), send, SENT)
     types = {"n_bytes": "long", "n_removed": "long", "removed": "array<struct<start:int,stop:int>>", "kept_bytes": "binary"}
     schema = docs.withColumns({c: F.lit(None).cast(t) for c, t in types.items()}).schema
     return blocks.apply_with(sent.groupBy("shard").applyInArrow(meet, FOUND), remove, schema)

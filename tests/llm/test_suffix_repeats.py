@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pytest
 
+from readerpulse.llm import suffix_repeats
+from readerpulse.llm.shared_keys import Blocks
 from readerpulse.llm.suffix_repeats import common_prefixes, remove_repeated_bytes, suffix_array
 
 
@@ -47,3 +49,20 @@ def test_matches_comparison_of_all_strings(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in found), key=str) == by_hand(rows, 50)
     assert all(sum(s.stop - s.start for s in r.removed) == r.n_removed for r in found)
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_frequent_passage_is_not_sorted_in_one_piece(spark, monkeypatch):
+    sort = suffix_repeats.first_documents
+
+    def small_only(stretches, docs, size):
+        assert len(stretches) < 100
+        return sort(stretches, docs, size)
+
+    monkeypatch.setattr(suffix_repeats, "first_documents", small_only)
+    monkeypatch.setattr(suffix_repeats, "MANY", 4, raising=False)
+    monkeypatch.setattr(suffix_repeats, "Blocks", lambda docs, doc_id, text, size, finer: Blocks(docs, doc_id, text, 10_000, finer))
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choice("abcdefghij klmnop") for _ in range(40))
+    rows = [(i, f"{noise()}A passage that every one of these made-up texts holds, each between other words.{noise()}") for i in range(400)]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept_bytes)) for r in found), key=str) == by_hand(rows, 50)
