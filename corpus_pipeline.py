@@ -33,13 +33,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of small sources repeated up to 1.5 times on average."""
-    return mixing.mix_sources(docs, max_repeats=1.5).select(docs.columns)
+    """Every document, those of small sources repeated up to 1.5 times on average, with its ``slot`` in the mixture."""
+    return mixing.mix_sources(docs, max_repeats=1.5).select(*docs.columns, "slot")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    return bpe_words.encode(docs.select("doc_id", "source", "text"), tokenizer_file("word_bpe_49k.json"))
+    """Token ids of every text, in the order of the mixture: partition by partition, and so file by file once written."""
+    found = bpe_words.encode(docs.select("doc_id", "source", "slot", "text"), tokenizer_file("word_bpe_49k.json"))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Slots are even from 0 to 1, so they give the partition without a first run that samples them.
+    found = found.repartitionById(count, F.floor(F.col("slot") * count).cast("int"))
+    return found.sortWithinPartitions("slot", F.xxhash64("doc_id")).drop("slot")
 
 
 STAGES = [
