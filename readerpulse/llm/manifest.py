@@ -52,10 +52,10 @@ def climb(nodes: DataFrame, most: int) -> DataFrame:
     """
     slots = [f"slot{s}" for s in range(FANOUT)]
     found = nodes.withColumns({f"run{j}": F.floor(F.col("place") / FANOUT**j) for j in range(1, LEVELS + 1)})
-    found = found.withColumn("steps", F.array().cast("array<struct<before:string,after:string>>"))
+    # A shuffle by chunk and one sort serve all levels, as the runs of a level lie within those of the next.
+    found = found.repartition("tree", f"run{LEVELS}").withColumn("steps", F.array().cast("array<struct<before:string,after:string>>"))
     for level in range(LEVELS):
         slot = F.floor(F.col("place") / FANOUT**level) % FANOUT
-        # Runs from the widest to the narrowest: one shuffle by chunk and one sort serve all levels.
         parent = Window.partitionBy("tree", *[f"run{j}" for j in range(LEVELS, level, -1)])
         found = found.withColumns({c: F.max(F.when(slot == s, F.col("hash"))).over(parent) for s, c in enumerate(slots)})
         siblings = F.struct(F.concat_ws("", *[F.when(slot > s, F.col(c)) for s, c in enumerate(slots)]).alias("before"),
