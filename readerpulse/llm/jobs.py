@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm import (bpe_words, graph_search, mixing, near_duplicates, repeated_windows, suffix_repeats,
+from readerpulse.llm import (bpe_words, graph_search, mixing, near_duplicates, page_text, repeated_windows, suffix_repeats,
                               token_counts, toxicity)
 
 
@@ -69,3 +69,8 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     found = suffix_repeats.remove_repeated_bytes(documents(spark, data_dir).select("doc_id", "text"), size=50)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    return page_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
