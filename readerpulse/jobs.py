@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readerpulse import pipeline
 from readerpulse.functions.parsing import lenient_double, with_event_time
 from readerpulse.incremental import (
+    DailyRefresh,
     IncrementalContent,
     IncrementalDailyActive,
     IncrementalEvents,
@@ -452,13 +454,23 @@ def enriched_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def report_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Write all reports, computed from stored clean tables and the stored fact, into one metrics table and return it."""
+    lake = Lake(spark, root)
+    stored = clean_users(spark, root), clean_content(spark, root), clean_events(spark, root)
+    fact, out = lake.output_path("fact/for_metrics"), lake.output_path("metrics")
+    write_table(enrich(stored[2], stored[0], stored[1]), fact)
+    write_table(pipeline.report_metrics(*stored, spark.read.parquet(fact)), out)
+    return spark.read.parquet(out)
+
+
 # Incremental maintenance ----------------------------------------------------
 
-def incremental_clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the landed event files one run per file, in landing order, into a new clean table."""
+def incremental_clean_events(spark: SparkSession, root: str, files_per_run: int = 12) -> DataFrame:
+    """Merge the landed event files, some a run and in landing order, into a new clean table."""
     lake = Lake(spark, root)
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), run_dir(spark, "incremental-events"))
-    return table.run_all(files_per_run=1)
+    return table.run_all(files_per_run)
 
 
 def upsert_users(spark: SparkSession, root: str) -> DataFrame:
@@ -475,16 +487,21 @@ def upsert_content(spark: SparkSession, root: str) -> DataFrame:
     return table.run_all(files_per_run=1)
 
 
-def incremental_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the daily active device report current while event files merge one per run."""
+def incremental_daily_active_users(spark: SparkSession, root: str, files_per_run: int = 12) -> DataFrame:
+    """Keep the daily active device report current while event files merge, some a run."""
     lake = Lake(spark, root)
     state = run_dir(spark, "incremental-dau")
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
-    report = IncrementalDailyActive(spark, table, f"{state}/dau")
-    table.run_all(files_per_run=1, after_run=report.update)
+    report = IncrementalDailyActive(table, f"{state}/dau")
+    table.run_all(files_per_run)
     return report.report()
 
 
+def daily_refresh(spark: SparkSession, root: str, files_per_run: int = 15) -> DataFrame:
+    """Bring clean tables, the fact and all reports up to date, some landed files a run, and return the metrics."""
+    return DailyRefresh(Lake(spark, root), run_dir(spark, "daily-refresh")).run_all(files_per_run)
+
+
 # Models ---------------------------------------------------------------------
 
 def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:

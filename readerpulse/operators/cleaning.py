@@ -152,11 +152,11 @@ def valid_events(raw: DataFrame) -> DataFrame:
     return require_keys(kept, ["deviceid", "content_id"])
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
-    """Valid raw events with ``timespent`` as a double (missing time is 0)."""
+def typed_events(raw: DataFrame, *extra: str) -> DataFrame:
+    """Valid raw events with ``timespent`` as a double (missing time is 0); ``extra`` columns are kept as they are."""
     return valid_events(raw).select(
         "deviceid", "content_id", "eventtimestamp", "eventname",
-        zero_if_missing(lenient_double("timespent")).alias("timespent"))
+        zero_if_missing(lenient_double("timespent")).alias("timespent"), *extra)
 
 
 def merge_event_copies(typed: DataFrame) -> DataFrame:
@@ -177,11 +177,11 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 # Content ---------------------------------------------------------------
 
-def typed_content(raw: DataFrame) -> DataFrame:
-    """Row rules of article cleaning, before the one-row-per-article step."""
+def typed_content(raw: DataFrame, *extra: str) -> DataFrame:
+    """Row rules of article cleaning, before the one-row-per-article step; ``extra`` columns are kept as they are."""
     require_columns(raw.columns, "Content")
     return require_keys(raw, CONTENT_KEY).select(
-        "_id", iso_timestamp("createdAt").alias("createdAt"), "newsLanguage", "categories", "author")
+        "_id", iso_timestamp("createdAt").alias("createdAt"), "newsLanguage", "categories", "author", *extra)
 
 
 def content_preference() -> list[Column]:

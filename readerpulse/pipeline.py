@@ -46,6 +46,11 @@ FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "weekly_churn": lifecycle.weekly_churn, "category_churn": lifecycle.category_churn,
 }
 
+# The columns that lead a report and name its rows, where it is not one.
+REPORT_KEYS = {"total_users": 0, "total_content": 0, "total_events": 0, "timespent_outliers": 0, "retention_d1": 0, "retention_w1": 0,
+               "retention_m1": 0, "installs_weekly": 2, "installs_monthly": 2, "top_language_districts": 2, "content_monthly": 2,
+               "weekly_active_users": 2, "monthly_active_users": 2, "funnel_by_platform": 2}
+
 
 class RefreshError(RuntimeError):
     """A refresh step failed; the message names the step."""
@@ -98,6 +103,19 @@ def refresh(spark: SparkSession, sources: dict[str, str], out: str, event_files:
     return spark.createDataFrame(written, schema)
 
 
+def report_metrics(clean_users: DataFrame, clean_content: DataFrame, clean_events: DataFrame, fact: DataFrame) -> DataFrame:
+    """All reports as one table for dashboards: a row per report row and measure, with up to two keys as text."""
+    found = None
+    for reports, table in ((USER_REPORTS, clean_users), (CONTENT_REPORTS, clean_content), (EVENT_REPORTS, clean_events), (FACT_REPORTS, fact)):
+        for name, report in reports.items():
+            rows, keys = report(table), REPORT_KEYS.get(name, 1)
+            key = lambda i: (F.col(rows.columns[i]) if i < keys else F.lit(None)).cast("string")
+            measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in rows.columns[keys:]])
+            rows = rows.select(F.lit(name).alias("report"), key(0).alias("key1"), key(1).alias("key2"), F.inline(measures))
+            found = rows if found is None else found.union(rows)
+    return found
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every output from the raw tables of data folder ``root`` (clean events in 5 files)."""
     lake = Lake(spark, root)

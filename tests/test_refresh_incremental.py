@@ -11,9 +11,10 @@ import tempfile
 
 import pytest
 
-from readerpulse import jobs, pipeline
-from readerpulse.incremental import IncrementalContent, IncrementalDailyActive, IncrementalEvents, IncrementalUsers
+from readerpulse import incremental, jobs, pipeline
+from readerpulse.incremental import DailyRefresh, IncrementalContent, IncrementalDailyActive, IncrementalEvents, IncrementalUsers
 from readerpulse.lake import Lake
+from readerpulse.plans import events as event_reports
 from readerpulse.schemas import raw_schema
 from readerpulse.sources.landing import LandingError, land
 from tests.compare import same_rows
@@ -104,36 +105,85 @@ def test_outputs_lie_in_the_configured_folder(spark, landing):
     assert Lake(spark, landing).output_path("x").startswith(spark.conf.get("spark.checkpoint.dir") + "/readerpulse-outputs/")
 
 
-def test_incremental_events_survive_a_stop_before_the_commit(spark, landing):
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Stop a run at one of its writes, by their order."""
+    def arrange(place):
+        write, record, count = incremental.overwrite_partitions, incremental.IncrementalTable.record, iter(range(100))
+
+        def stopping(action):
+            def run(*args):
+                if next(count) == place:
+                    raise KeyboardInterrupt
+                return action(*args)
+            return run
+        monkeypatch.setattr(incremental, "overwrite_partitions", stopping(write))
+        monkeypatch.setattr(incremental.IncrementalTable, "record", stopping(record))
+    yield arrange
+    monkeypatch.undo()
+
+
+@pytest.mark.parametrize("place", range(4))
+def test_incremental_events_survive_a_stop(spark, landing, stop_at, monkeypatch, place):
     lake = Lake(spark, landing)
     state = tempfile.mkdtemp(prefix="inc-")
-    table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
-    assert table.run_once(max_files=1) == ["e1"]
+    start = lambda: IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
+    table = start()
+    report = IncrementalDailyActive(table, f"{state}/dau")
+    assert table.run_once(max_files=1)
     first = table.table().collect()
-
-    def stop(*args):
-        raise KeyboardInterrupt
-    table.store.commit = stop  # the new partitions are written, but not published
+    assert {r.file_name for r in table.pending().collect()} == {"e2", "e3"}
+    stop_at(place)  # typed rows, clean table, report, list of processed files
     with pytest.raises(KeyboardInterrupt):
         table.run_once(max_files=1)
-    restarted = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
-    assert same_rows(restarted.table().collect(), first)
-    restarted = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), state)
-    result = restarted.run_all(files_per_run=1)
+    monkeypatch.undo()
+    table = start()
+    assert {r.file_name for r in table.pending().collect()} == {"e2", "e3"}
+    if place < 2:
+        assert same_rows(table.table().collect(), first)
+    report = IncrementalDailyActive(table, f"{state}/dau")
+    result = table.run_all(files_per_run=1)
     assert same_rows(result.collect(), lake.events().collect())
     got = {(r.deviceid, r.content_id, r.eventtimestamp, r.eventname): r.timespent for r in result.collect()}
     assert got[("a", "x", "1704067200000", "Shown")] == 99.0
     assert got[("b", "y", "1704153600000", "Opened")] == 7.0
+    assert same_rows(report.report().collect(), jobs.daily_active_users(spark, landing).collect())
+    assert not table.run_once()
+
 
+def batch_tables(lake):
+    return lake.users(), lake.content(), lake.events(), lake.fact()
 
-def test_incremental_daily_active_users_equals_batch(spark, landing):
+
+def test_metrics_restate_every_report(spark, landing):
+    users, content, events, fact = batch_tables(Lake(spark, landing))
+    got = {}
+    for r in jobs.report_metrics(spark, landing).collect():
+        got.setdefault(r.report, {})[(r.key1, r.key2, r.measure)] = r.value
+    assert len(got) == 29 and got["total_events"] == {(None, None, "total_events"): events.count()}
+    assert got["installs_monthly"] == {(None, None, "installs"): 1, ("2024", "1", "installs"): 2}
+    assert got["installs_daily"] == {(None, None, "installs"): 1, ("2024-01-01", None, "installs"): 2}
+    assert got["top_active_users"] == {(r.deviceid, None, m): r[m] for r in event_reports.top_active_users(events).collect() for m in ("total_events", "total_time")}
+    assert got["weekly_churn"][("2024-01-01", None, "wk")] == 1 and got["retention_d1"] == {(None, None, "d1_retention"): 0.25}
+
+
+@pytest.mark.parametrize("place", [5, 7])
+def test_daily_refresh_equals_batch(spark, landing, stop_at, monkeypatch, place):
+    """Late devices and articles reach events already stored, also if a run stopped before the fact or after the metrics."""
     lake = Lake(spark, landing)
-    state = tempfile.mkdtemp(prefix="dau-")
-    table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
-    report = IncrementalDailyActive(spark, table, f"{state}/dau")
-    table.run_once()  # stopped before the report was updated
-    table.run_all(files_per_run=1, after_run=report.update)
-    assert same_rows(report.report().collect(), jobs.daily_active_users(spark, landing).collect())
+    state = tempfile.mkdtemp(prefix="daily-")
+    DailyRefresh(lake, state).run_once(max_files=3)
+    stop_at(place)
+    with pytest.raises(KeyboardInterrupt):
+        DailyRefresh(lake, state).run_once()
+    monkeypatch.undo()
+    refresh = DailyRefresh(lake, state)
+    metrics = refresh.run_all()
+    users, content, events, fact = batch_tables(lake)
+    for got, expected in ((refresh.users.table(), users), (refresh.content.table(), content), (refresh.events.table(), events), (refresh.fact(), fact)):
+        assert got.columns == expected.columns and same_rows(got.collect(), expected.collect())
+    assert same_rows(metrics.collect(), pipeline.report_metrics(users, content, events, fact).collect())
+    assert not refresh.run_once()
 
 
 def test_upserts_equal_batch_cleaning(spark, landing):
@@ -204,11 +254,10 @@ def test_first_merge_with_only_untimed_events(spark):
     lake = Lake(spark, root)
     state = tempfile.mkdtemp(prefix="untimed-state-")
     table = IncrementalEvents(spark, lake.raw_events(), lake.landed_files(), f"{state}/events")
-    report = IncrementalDailyActive(spark, table, f"{state}/dau")
+    report = IncrementalDailyActive(table, f"{state}/dau")
     table.run_once(max_files=1)
-    report.update()
     assert dict(report.report().dtypes)["day"] == "date"
-    table.run_all(files_per_run=1, after_run=report.update)
+    table.run_all(files_per_run=1)
     assert same_rows(table.table().collect(), lake.events().collect())
     assert same_rows(report.report().collect(), jobs.daily_active_users(spark, root).collect())
 
