@@ -27,7 +27,7 @@ def _col(c: str | Column) -> Column:
 
 
 def epoch_millis(text: str | Column) -> Column:
-    """Whole epoch milliseconds from text (sign and digits, blanks around ignored); else NULL."""
+    """A whole number, such as epoch milliseconds, from text (sign and digits, blanks around ignored); else NULL."""
     return F.regexp_extract(_col(text), _EPOCH_MILLIS_TEXT, 1).try_cast("bigint")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse import pipeline
-from readerpulse.functions.parsing import lenient_double, with_event_time
+from readerpulse.functions.calendar import utc_day, week_start
+from readerpulse.functions.parsing import with_event_time
 from readerpulse.incremental import (
     DailyRefresh,
     IncrementalContent,
@@ -23,11 +24,11 @@ from readerpulse.incremental import (
 )
 from readerpulse.lake import Lake
 from readerpulse.operators import cleaning, quality
-from readerpulse.operators.enrich import enrich
-from readerpulse.plans import approx, combined, content, events, lifecycle, models, trends, users
+from readerpulse.operators.enrich import enrich, with_record_in_force
+from readerpulse.plans import approx, combined, content, events, lifecycle, models, recommend, trends, users
 from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT, VALID_EVENT_NAMES, raw_schema
 from readerpulse.session import run_dir
-from readerpulse.sources.tables import read_raw_csv, read_table, register_views, write_raw_csv, write_table
+from readerpulse.sources.tables import has_line_breaks, read_raw_csv, read_table, register_views, write_raw_csv, write_table
 
 # Acquisition ----------------------------------------------------------------
 
@@ -180,22 +181,22 @@ def active_week_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_by_platform(spark: SparkSession, root: str) -> DataFrame:
     """Events per platform (NULL for unknown devices) and event type."""
-    return combined.funnel_by_platform(Lake(spark, root).fact(with_content=False))
+    return combined.funnel_by_platform(Lake(spark, root).event_counts("deviceid", "eventname", with_users=True))
 
 
 def funnel_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     """Events per acquisition campaign (NULL for unknown devices) and event type."""
-    return combined.funnel_by_campaign(Lake(spark, root).fact(with_content=False))
+    return combined.funnel_by_campaign(Lake(spark, root).event_counts("deviceid", "eventname", with_users=True))
 
 
 def funnel_by_content_language(spark: SparkSession, root: str) -> DataFrame:
     """Events per content language (NULL for unknown articles) and event type."""
-    return combined.funnel_by_content_language(Lake(spark, root).fact(with_users=False))
+    return combined.funnel_by_content_language(Lake(spark, root).event_counts("content_id", "eventname", with_content=True))
 
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Interactions and mean time (2 decimals, half up) per category token."""
-    return combined.category_engagement(Lake(spark, root).fact(with_users=False))
+    return combined.category_engagement(Lake(spark, root).event_counts("content_id", with_content=True))
 
 
 def campaign_effectiveness(spark: SparkSession, root: str) -> DataFrame:
@@ -217,17 +218,18 @@ def dau_by_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def author_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Articles viewed, reach, events and time per author."""
-    return combined.author_engagement(Lake(spark, root).fact(with_users=False))
+    return combined.author_engagement(Lake(spark, root).event_counts("deviceid", "content_id", with_content=True))
 
 
 def language_match_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Events and devices per (user language, content language)."""
-    return combined.language_match_matrix(Lake(spark, root).fact())
+    return combined.language_match_matrix(Lake(spark, root).event_counts("deviceid", "content_id", with_users=True, with_content=True))
 
 
 def category_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     """Interactions and reach per category per day."""
-    return combined.category_daily_trend(Lake(spark, root).fact(with_users=False))
+    return combined.category_daily_trend(
+        Lake(spark, root).event_counts("deviceid", "content_id", utc_day("event_ts").alias("day"), with_content=True))
 
 
 def new_vs_returning_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -307,12 +309,14 @@ def weekly_churn_by_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def category_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per dominant category: device-weeks, and how many churned, switched or stayed next week."""
-    return lifecycle.category_churn(Lake(spark, root).fact(with_users=False))
+    return lifecycle.category_churn(
+        Lake(spark, root).event_counts("deviceid", "content_id", week_start(utc_day("event_ts")).alias("week_start"), with_content=True))
 
 
 def category_switch_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Device-weeks per (dominant category, next week's dominant category) pair."""
-    return lifecycle.category_switch_matrix(Lake(spark, root).fact(with_users=False))
+    return lifecycle.category_switch_matrix(
+        Lake(spark, root).event_counts("deviceid", "content_id", week_start(utc_day("event_ts")).alias("week_start"), with_content=True))
 
 
 def cohort_activity_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -464,6 +468,37 @@ def report_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def point_in_time_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write every clean event with the device record in force when it happened, and return them."""
+    lake = Lake(spark, root)
+    out = lake.output_path("fact/point_in_time_events")
+    write_table(with_record_in_force(lake.events(), user_history(spark, root)), out)
+    return spark.read.parquet(out)
+
+
+def reach_by_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Write a sketch of each day's devices, and estimate from them the reach of every run of whole months."""
+    lake = Lake(spark, root)
+    out = lake.output_path("reach/daily")
+    write_table(approx.daily_reach(lake.event_rows()), out)
+    return approx.reach_by_date_range(spark.read.parquet(out))
+
+
+def device_lifetime_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, the share of devices still in use each number of days after install."""
+    return lifecycle.device_lifetime_curve(Lake(spark, root).last_events())
+
+
+def retention_error_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """How far the retention of each campaign could be off by chance."""
+    return lifecycle.retention_error_ranges(Lake(spark, root).active_days())
+
+
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a platform's active devices depart from its earlier weeks."""
+    return trends.unusual_days(combined.dau_by_platform(Lake(spark, root).active_days()))
+
+
 # Incremental maintenance ----------------------------------------------------
 
 def incremental_clean_events(spark: SparkSession, root: str, files_per_run: int = 12) -> DataFrame:
@@ -506,7 +541,8 @@ def daily_refresh(spark: SparkSession, root: str, files_per_run: int = 15) -> Da
 
 def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:
     """Long-run share of attention per category implied by week-to-week dominant-category switches."""
-    return models.category_transition_stationary(Lake(spark, root).fact(with_users=False))
+    return models.category_transition_stationary(
+        Lake(spark, root).event_counts("deviceid", "content_id", week_start(utc_day("event_ts")).alias("week_start"), with_content=True))
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -515,9 +551,15 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def content_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Up to ten unseen articles per device from implicit-feedback matrix factorisation."""
+    """Up to ten unseen articles per device, by what is popular now and what readers went on to."""
+    lake = Lake(spark, root)
+    return recommend.content_recommendations(lake.events(), lake.content())
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What recommendations made a week before the last day would have hit, beside those of plain popularity."""
     lake = Lake(spark, root)
-    return models.content_recommendations(lake.events(), lake.content())
+    return recommend.recommendation_backtest(lake.events().checkpoint(), lake.content())
 
 
 def engagement_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -532,7 +574,7 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     out = lake.output_path("csv/app_events")
     write_raw_csv(lake.raw_events(), out)
-    return read_raw_csv(spark, out, [f.name for f in raw_schema("Event").fields])
+    return read_raw_csv(spark, out, [f.name for f in raw_schema("Event").fields], has_line_breaks(lake.raw_events()))
 
 
 def sql_views(spark: SparkSession, root: str) -> DataFrame:
@@ -587,9 +629,8 @@ def filter_allowed_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lenient_cast(spark: SparkSession, root: str) -> DataFrame:
-    """Raw events with time spent as a double; unreadable text becomes NULL."""
-    raw = Lake(spark, root).raw_events()
-    return raw.withColumn("timespent", lenient_double("timespent"))
+    """Raw events with time spent as a double and event time as a whole number; unreadable text becomes NULL."""
+    return cleaning.lenient_cast(Lake(spark, root).raw_events(), {"timespent": "double", "eventtimestamp": "bigint"})
 
 
 def epoch_millis_to_timestamp(spark: SparkSession, root: str) -> DataFrame:

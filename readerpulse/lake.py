@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readerpulse.functions.parsing import epoch_millis_timestamp
 from readerpulse.operators import cleaning
-from readerpulse.operators.enrich import enrich, user_dimension
+from readerpulse.operators.enrich import content_dimension, enrich, user_dimension
 from readerpulse.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from readerpulse.plans.events import active_days
 from readerpulse.schemas import DATASET_TABLES, REQUIRED_COLUMNS
@@ -101,6 +102,17 @@ class Lake:
         return enrich(self.events(), self.users() if with_users else None,
                       self.content() if with_content else None, self.max_broadcast_bytes)
 
+    def event_counts(self, *keys: str | Column, with_users: bool = False, with_content: bool = False) -> DataFrame:
+        """Events counted by ``keys`` (``n`` and their total ``timespent``), then joined to device or article attributes.
+
+        For reports that sum over events: the join sees a row for each device or article of a group, not for each event.
+        """
+        counts = self.events().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("timespent").alias("timespent"))
+        if with_content:
+            content = broadcast_if_small(content_dimension(self.content()), self.max_broadcast_bytes)
+            counts = counts.join(content, "content_id", "left")
+        return self.with_users(counts) if with_users else counts
+
     def with_users(self, devices: DataFrame) -> DataFrame:
         """``devices`` with the attributes of each row's device, NULL where it is unknown.
 
@@ -114,6 +126,10 @@ class Lake:
         """One row per device and day with events, with the device's attributes."""
         return self.with_users(active_days(self.event_rows()))
 
+    def last_events(self) -> DataFrame:
+        """One row per device with the time of its last event, with the device's attributes."""
+        return self.with_users(self.event_rows().groupBy("deviceid").agg(F.max("event_ts").alias("event_ts")))
+
     # Outputs
     def output_path(self, name: str) -> str:
         """Stable output location for ``name`` of this data folder, under the shared folder."""

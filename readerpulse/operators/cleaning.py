@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerpulse.functions.parsing import (
+    epoch_millis,
     iso_timestamp,
     lenient_double,
     strict_date,
@@ -47,6 +48,12 @@ def keep_values(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
     return df.where(F.col(col).isin(list(allowed)))
 
 
+def lenient_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Read text columns as ``double``, ``bigint``, ``date`` or ``timestamp``; unreadable text becomes NULL."""
+    readers = {"double": lenient_double, "bigint": epoch_millis, "date": strict_date, "timestamp": iso_timestamp}
+    return df.withColumns({column: readers[kind](column) for column, kind in types.items()})
+
+
 def uppercase(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Upper-case ``cols``; NULL stays NULL, nothing is trimmed."""
     return df.withColumns({c: F.upper(F.col(c)) for c in cols})

@@ -45,3 +45,20 @@ def enrich(events: DataFrame, users: DataFrame | None, content: DataFrame | None
     else:
         fact = fact.withColumns({c: F.lit(None).cast(t) for c, t in CONTENT_SIDE.items()})
     return fact.select(*FACT_COLUMNS)
+
+
+def with_record_in_force(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Clean events with the version of their device's record that was in force when they happened.
+
+    A version is in force from its install date on, and the latest such version counts; before the first, or at an
+    unknown time, it is version 1. Devices without history have NULLs. The versions of a device, at most one a landed
+    file, travel as one row, so no event is repeated.
+    """
+    attributes = ["lang", "district", "platform", "install_dt", "campaign_id"]
+    version = F.struct(F.col("install_dt").alias("since"), "version", *attributes)
+    versions = history.groupBy("deviceid").agg(F.collect_list(version).alias("versions"))
+    day = F.to_date("event_ts")
+    held = F.coalesce(F.array_max(F.filter("versions", lambda v: v.since <= day)), F.get(F.filter("versions", lambda v: v.version == 1), F.lit(0)))
+    joined = events.join(broadcast_if_small(versions), "deviceid", "left").withColumn("held", held)
+    return joined.select("deviceid", "content_id", "eventtimestamp", "eventname", "event_ts", "timespent",
+                         *[F.col(f"held.{c}").alias(c) for c in ["version", *attributes]])

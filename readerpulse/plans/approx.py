@@ -65,3 +65,28 @@ def approx_top_content(events: DataFrame, share: float = 0.005) -> DataFrame:
     counts = events.groupBy("content_id").agg(F.count(F.lit(1)).alias("events_estimate"))
     return (counts.where(F.col("events_estimate") > F.lit(share) * total)
             .orderBy(*desc("events_estimate"), *asc_last("content_id")))
+
+
+SKETCH_BITS = 14  # 16,384 registers: a standard error of 0.8 %, also for merged days
+
+
+def daily_reach(events: DataFrame) -> DataFrame:
+    """One mergeable sketch of the active devices of each day."""
+    return events.where(F.col("event_ts").isNotNull()).groupBy(utc_day("event_ts").alias("day")).agg(
+        F.hll_sketch_agg("deviceid", F.lit(SKETCH_BITS)).alias("devices"))
+
+
+def month_ranges(days: DataFrame) -> DataFrame:
+    """Every range (first_day, last_day) from the start of a month with a ``day`` to the end of the same or a later one."""
+    months = days.select(F.trunc("day", "month").alias("first_day")).distinct()
+    ends = months.agg(F.collect_list(F.last_day("first_day")).alias("ends")).first().ends  # one value a month
+    later = F.filter(F.array(*map(F.lit, ends)).cast("array<date>"), lambda end: end >= F.col("first_day"))
+    return months.select("first_day", F.explode(later).alias("last_day"))
+
+
+def reach_by_date_range(daily: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Estimated distinct devices in each of ``ranges`` (first_day, last_day), from the sketches of :func:`daily_reach`."""
+    ranges = (month_ranges(daily) if ranges is None else ranges.select("first_day", "last_day").distinct())
+    days = ranges.select("*", F.explode_outer(F.when(F.col("first_day") <= F.col("last_day"), F.sequence("first_day", "last_day"))).alias("day"))
+    merged = days.join(daily, "day", "left").groupBy("first_day", "last_day").agg(F.hll_union_agg("devices").alias("devices"))
+    return merged.select("first_day", "last_day", F.coalesce(F.hll_sketch_estimate("devices"), F.lit(0)).cast("double").alias("devices_estimate"))

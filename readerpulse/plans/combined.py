@@ -1,8 +1,12 @@
-"""Reports over the event fact (events joined to devices and articles)."""
+"""Reports over the event fact (events joined to devices and articles).
+
+Those that sum over events also take rows that stand for several events each:
+``n`` of them, with their total ``timespent``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.calendar import utc_day
@@ -14,10 +18,19 @@ def _rows(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
+def events_in(rows: DataFrame) -> Column:
+    """The number of events in ``rows``, which may stand for several each."""
+    return F.sum("n") if "n" in rows.columns else F.count(F.lit(1))
+
+
 def _devices(name: str):
     return F.count_distinct("deviceid").alias(name)
 
 
+def _counted(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c == "n"]
+
+
 def category_tokens(fact: DataFrame, *cols: str) -> DataFrame:
     """One row per (event, category token); repeated tokens repeat, NULL lists vanish."""
     return fact.select(*cols, F.explode("categories_array").alias("category"))
@@ -25,7 +38,7 @@ def category_tokens(fact: DataFrame, *cols: str) -> DataFrame:
 
 def funnel(fact: DataFrame, segment: str) -> DataFrame:
     """Plain event counts per segment value and event type (no step order)."""
-    return (fact.groupBy(segment, "eventname").agg(_rows("events"))
+    return (fact.groupBy(segment, "eventname").agg(events_in(fact).alias("events"))
             .orderBy(*asc_first(segment), *desc("events"), *asc_last("eventname")))
 
 
@@ -46,8 +59,9 @@ def funnel_by_content_language(fact: DataFrame) -> DataFrame:
 
 def category_engagement(fact: DataFrame) -> DataFrame:
     """Interactions and mean time (2 decimals, half up) per category token."""
-    return (category_tokens(fact, "timespent").groupBy("category")
-            .agg(_rows("interactions"), F.round(F.avg("timespent"), 2).alias("avg_time"))
+    tokens = category_tokens(fact, "timespent", *_counted(fact))
+    return (tokens.groupBy("category")
+            .agg(events_in(tokens).alias("interactions"), F.round(F.sum("timespent") / events_in(tokens), 2).alias("avg_time"))
             .orderBy(*desc("interactions"), *asc_last("category")))
 
 
@@ -91,20 +105,21 @@ def author_engagement(fact: DataFrame) -> DataFrame:
     """Articles viewed, reach, events and time per author."""
     return (fact.groupBy("author")
             .agg(F.count_distinct("content_id").alias("articles_viewed"), _devices("devices"),
-                 _rows("events"), F.sum("timespent").alias("total_time"))
+                 events_in(fact).alias("events"), F.sum("timespent").alias("total_time"))
             .orderBy(*desc("events"), *asc_last("author")))
 
 
 def language_match_matrix(fact: DataFrame) -> DataFrame:
     """Events and devices per (user language, content language)."""
-    return (fact.groupBy("user_lang", "content_lang").agg(_rows("events"), _devices("devices"))
+    return (fact.groupBy("user_lang", "content_lang").agg(events_in(fact).alias("events"), _devices("devices"))
             .orderBy(*desc("events"), *asc_last("user_lang", "content_lang")))
 
 
 def category_daily_trend(fact: DataFrame) -> DataFrame:
     """Interactions and reach per category per day."""
-    return (category_tokens(fact, "deviceid", utc_day("event_ts").alias("day"))
-            .groupBy("day", "category").agg(_rows("interactions"), _devices("devices"))
+    day = F.col("day") if "day" in fact.columns else utc_day("event_ts").alias("day")
+    tokens = category_tokens(fact, "deviceid", day, *_counted(fact))
+    return (tokens.groupBy("day", "category").agg(events_in(tokens).alias("interactions"), _devices("devices"))
             .orderBy(*asc_first("day"), *desc("interactions"), *asc_last("category")))
 
 

@@ -134,9 +134,10 @@ def weekly_churn_by_platform(fact: DataFrame) -> DataFrame:
 def dominant_categories(fact: DataFrame) -> DataFrame:
     """Per (device, week): the category token with most events, ties to the smallest token,
     and ``next_category``, the dominant category of the same device 7 days on (else NULL)."""
-    tokens = fact.select("deviceid", week_start(utc_day("event_ts")).alias("week_start"),
-                         F.explode("categories_array").alias("category"))
-    counts = tokens.groupBy("deviceid", "week_start", "category").agg(_rows("n"))
+    week = F.col("week_start") if "week_start" in fact.columns else week_start(utc_day("event_ts")).alias("week_start")
+    number = F.col("n") if "n" in fact.columns else F.lit(1).alias("n")  # events that a row stands for
+    tokens = fact.select("deviceid", week, number, F.explode("categories_array").alias("category"))
+    counts = tokens.groupBy("deviceid", "week_start", "category").agg(F.sum("n").alias("n"))
     best = (counts.groupBy("deviceid", "week_start")
             .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("category").alias("category"))).alias("b"))
             .select("deviceid", "week_start", F.col("b.category").alias("current_category")))
@@ -191,3 +192,37 @@ def active_week_streaks(events: DataFrame) -> DataFrame:
     return (devices.join(runs, "deviceid", "left")
             .select("deviceid", F.coalesce("active_weeks", F.lit(0)).cast("bigint").alias("active_weeks"),
                     F.coalesce("longest_streak", F.lit(0)).cast("bigint").alias("longest_streak")))
+
+
+def device_lifetime_curve(fact: DataFrame, idle_days: int = 7) -> DataFrame:
+    """Per campaign and days after install: devices still in use, lost or unfinished, and the share surviving.
+
+    A device's lifetime runs from install to its last event. It is lost once it was idle for ``idle_days`` before the
+    latest event of all; else its lifetime is unfinished, and counts as at risk only up to now (the Kaplan-Meier estimate).
+    """
+    days = fact.where(F.col("event_ts").isNotNull()).groupBy("deviceid", "campaign_id", "install_dt").agg(utc_day(F.max("event_ts")).alias("last"))
+    latest = days.agg(F.max("last")).first()[0]
+    lives = days.where(F.col("last") >= F.col("install_dt")).select(
+        "campaign_id", F.datediff("last", "install_dt").alias("day_n"), (F.col("last") <= F.date_sub(F.lit(latest).cast("date"), idle_days)).alias("lost"))
+    curve = lives.groupBy("campaign_id", "day_n").agg(F.count_if("lost").alias("lost"), F.count_if(~F.col("lost")).alias("unfinished"))
+    order = Window.partitionBy("campaign_id").orderBy("day_n")  # one row a day
+    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    curve = curve.withColumn("at_risk", F.sum(F.col("lost") + F.col("unfinished")).over(later))
+    # A day on which all are lost ends the curve at 0, where a logarithm can't go.
+    stay = F.when(F.col("lost") < F.col("at_risk"), F.log(1 - F.col("lost") / F.col("at_risk")))
+    gone = F.max((F.col("lost") == F.col("at_risk")).cast("int")).over(order) == 1
+    survival = F.when(gone, 0.0).otherwise(F.exp(F.coalesce(F.sum(stay).over(order), F.lit(0.0))))
+    return curve.select("campaign_id", "day_n", "at_risk", "lost", "unfinished", survival.alias("survival"))
+
+
+def retention_error_ranges(fact: DataFrame) -> DataFrame:
+    """How far each campaign's retention could be off by chance: ``low`` and ``high`` hold 95 % of redraws of its devices.
+
+    Of devices drawn anew with replacement, a binomial number is retained, so its spread is known without drawing any.
+    """
+    rates = retention_by_campaign(fact)
+    measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("retention")) for c in rates.columns[2:]])
+    rates = rates.select("campaign_id", "devices", F.inline(measures))
+    off = 1.959964 * F.sqrt(F.col("retention") * (1 - F.col("retention")) / F.col("devices"))
+    return rates.select("campaign_id", "measure", "devices", "retention", F.greatest(F.lit(0.0), F.col("retention") - off).alias("low"),
+                        F.least(F.lit(1.0), F.col("retention") + off).alias("high"))

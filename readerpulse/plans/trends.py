@@ -76,3 +76,25 @@ def ordered_funnel(devices: DataFrame) -> DataFrame:
                      for i, name in enumerate(FUNNEL_STEPS, 1)])
     return totals.select("platform", "step1", F.inline(rows)).select(
         "platform", "step", "eventname", "pairs", (F.col("pairs") / F.col("step1")).alias("share_of_shown"))
+
+
+def unusual_days(active: DataFrame) -> DataFrame:
+    """Days on which a platform's active devices (``platform``, ``day``, ``dau``) depart from the same weekday before.
+
+    A day is compared with the median of the four weeks before. How far its ratio may lie from the platform's median
+    ratio follows from the median distance, which a single odd day cannot shift. A day without a row counts 0.
+    """
+    active = active.where(F.col("day").isNotNull()).select("platform", "day", "dau")
+    earlier = active.select("platform", F.explode(F.array(*[F.date_add("day", 7 * w) for w in range(1, 5)])).alias("day"), "dau")
+    latest = active.agg(F.max("day")).first()[0]
+    base = earlier.where(F.col("day") <= F.lit(latest).cast("date")).groupBy("platform", "day").agg(
+        F.median("dau").alias("expected"), F.count(F.lit(1)).alias("weeks")).where("weeks = 4")
+    now = active.withColumnsRenamed({"platform": "p", "day": "d"})
+    judged = base.join(now, base["platform"].eqNullSafe(now["p"]) & (base["day"] == now["d"]), "left").select(
+        "platform", "day", F.coalesce("dau", F.lit(0)).alias("dau"), "expected")
+    platform = Window.partitionBy("platform")  # one row a day
+    judged = judged.withColumn("ratio", F.col("dau") / F.col("expected"))
+    judged = judged.withColumn("off", F.abs(F.col("ratio") - F.median("ratio").over(platform)))
+    judged = judged.withColumn("spread", F.median("off").over(platform))
+    return judged.select("platform", "day", "dau", "expected", "ratio",
+                         ((F.col("spread") >= 1e-9) & (0.6745 * F.col("off") > 3.5 * F.col("spread"))).alias("unusual"))

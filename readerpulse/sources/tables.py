@@ -38,13 +38,21 @@ def read_landed_csv(spark: SparkSession, root: str, folder: str, columns: list[s
     return df.select(*columns, F.concat(F.lit(f"{folder}/"), name).alias("src_file"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text column holds a line break."""
+    found = [F.col(f.name).rlike(r"[\r\n]") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return not df.where(F.exists(F.array(*found), lambda c: F.coalesce(c, F.lit(False)))).isEmpty() if found else False
+
+
+def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a folder of header CSV part files with every column as text.
 
+    Without ``line_breaks`` inside fields, many tasks can share a large file.
+
     No schema inference: a full pass over the data to guess types would be
     both slow and lossy. Empty fields read as NULL.
     """
-    reader = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+    reader = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", line_breaks)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if columns:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))

@@ -15,6 +15,7 @@ BUILD_TIME_ACTIONS = {
     "clean_users", "clean_events", "clean_content", "enriched_events", "quarantine_events",
     "incremental_clean_events", "upsert_users", "upsert_content", "incremental_daily_active_users",
     "category_transition_stationary", "churn_propensity", "content_recommendations", "engagement_segments",
+    "recommendation_backtest", "report_metrics", "daily_refresh", "point_in_time_events", "reach_by_date_range",
     "csv_scan", "parquet_overwrite", "parquet_repartitioned", "parquet_scan", "sql_views",
 }
 NAMES = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -65,7 +66,7 @@ DEVICE_DAY_REPORTS = ["dau_by_platform", "retention_d1", "retention_w1", "retent
                       "new_vs_returning_daily"]
 
 
-@pytest.mark.parametrize("name", [*DEVICE_DAY_REPORTS, "campaign_effectiveness", "engagement_by_platform"])
+@pytest.mark.parametrize("name", [*DEVICE_DAY_REPORTS, "campaign_effectiveness", "engagement_by_platform", "funnel_by_platform", "funnel_by_campaign"])
 def test_events_are_reduced_before_the_join_to_users(spark, data_dir, monkeypatch, name):
     from readerpulse import lake
     monkeypatch.setattr(lake, "broadcast_if_small", lambda df, most=0: df)

@@ -234,7 +234,7 @@ def test_segments_tell_rare_categories_apart(spark):
 def test_recommendations_beat_random_on_held_out_events(spark, data_dir):
     """Train on the first 80% of time, then count recommended articles read later."""
     from pyspark.sql import functions as F
-    from readerpulse.plans import models
+    from readerpulse.plans import recommend
     lake = Lake(spark, f"{data_dir}/sf0.1")
     ev = lake.events()
     cutoff = ev.where(F.col("event_ts").isNotNull()).select(
@@ -244,7 +244,7 @@ def test_recommendations_beat_random_on_held_out_events(spark, data_dir):
     seen = train.select("deviceid", "content_id").distinct()
     future = (ev.where(F.unix_seconds("event_ts") >= cutoff).select("deviceid", "content_id").distinct()
               .join(seen, ["deviceid", "content_id"], "left_anti").join(known, "content_id", "left_semi"))
-    recs = models.content_recommendations(train, lake.content()).checkpoint()
+    recs = recommend.content_recommendations(train, lake.content()).checkpoint()
     hits = recs.join(future, ["deviceid", "content_id"]).count()
     # Expected hits of k random unseen articles per device, from the articles seen in training.
     catalog_df = train.join(known, "content_id", "left_semi").select("content_id").distinct()
@@ -257,3 +257,110 @@ def test_recommendations_beat_random_on_held_out_events(spark, data_dir):
            .fillna(0))
     expected_random = per.select(F.sum(F.col("n") * F.col("f") / (F.lit(catalog) - F.col("s")))).first()[0]
     assert hits >= 2 * expected_random
+
+
+def test_device_lifetime_curve(spark, folder, clean):
+    fact = clean["fact"].dropna(subset=["event_ts"])
+    day = lambda t: pd.Timestamp(t).date()
+    last = fact["event_ts"].map(day).max()
+    lives = {}
+    for (_, campaign), g in fact.dropna(subset=["install_dt"]).groupby(["deviceid", "campaign_id"], dropna=False):
+        end, start = g["event_ts"].map(day).max(), g["install_dt"].iloc[0]
+        if end >= start:
+            lives.setdefault(campaign, []).append(((end - start).days, (last - end).days >= 7))
+    expected = []
+    for campaign, found in lives.items():
+        survival = 1.0
+        for n in sorted({d for d, _ in found}):
+            at_risk, lost = sum(d >= n for d, _ in found), sum(d == n and gone for d, gone in found)
+            survival *= 1 - lost / at_risk
+            expected.append((campaign, n, at_risk, lost, sum(d == n and not gone for d, gone in found), survival))
+    assert same_rows(jobs.device_lifetime_curve(spark, folder).collect(), expected)
+
+
+def test_unusual_days(spark, folder, clean):
+    fact = clean["fact"].dropna(subset=["event_ts"])
+    days = fact.assign(day=fact["event_ts"].map(lambda t: pd.Timestamp(t).date())).groupby(["platform", "day"], dropna=False)["deviceid"].nunique()
+    counts = {(None if pd.isna(p) else p, d): n for (p, d), n in days.items()}
+    latest, week, ratios = max(d for _, d in counts), datetime.timedelta(days=7), {}
+    for p, first in counts:
+        d = first + 4 * week
+        before = [counts.get((p, d - i * week)) for i in range(1, 5)]
+        if None not in before and d <= latest:
+            ratios.setdefault(p, {})[d] = (counts.get((p, d), 0), float(np.median(before)))
+    expected = []
+    for p, found in ratios.items():
+        ratio = {d: n / e for d, (n, e) in found.items()}
+        centre = np.median(list(ratio.values()))
+        spread = np.median([abs(r - centre) for r in ratio.values()])
+        expected += [(p, d, n, e, ratio[d], bool(spread >= 1e-9 and 0.6745 * abs(ratio[d] - centre) > 3.5 * spread)) for d, (n, e) in found.items()]
+    got = jobs.unusual_days(spark, folder).collect()
+    assert same_rows(got, expected) and any(r.unusual for r in got)
+
+
+def test_reach_of_date_ranges(spark, folder, clean):
+    from readerpulse.plans import approx
+    active = {(pd.Timestamp(t).date(), d) for t, d in zip(clean["events"]["event_ts"], clean["events"]["deviceid"]) if not pd.isna(t)}
+    exact = lambda first, last: len({d for day, d in active if first <= day <= last})
+    got = jobs.reach_by_date_range(spark, folder).collect()
+    months = sorted({day.replace(day=1) for day, _ in active})
+    assert len(got) == len(months) * (len(months) + 1) / 2
+    assert all(abs(r.devices_estimate - exact(r.first_day, r.last_day)) <= 0.05 * exact(r.first_day, r.last_day) for r in got)
+    date = datetime.date
+    ranges = spark.createDataFrame([(date(2024, 1, 3), date(2024, 1, 3)), (date(2020, 1, 1), date(2020, 2, 1)), (date(2024, 2, 1), date(2024, 1, 1))], "first_day date, last_day date")
+    found = {r.first_day: r.devices_estimate for r in approx.reach_by_date_range(approx.daily_reach(Lake(spark, folder).events()), ranges).collect()}
+    assert found[date(2020, 1, 1)] == found[date(2024, 2, 1)] == 0 and round(found[date(2024, 1, 3)]) == exact(date(2024, 1, 3), date(2024, 1, 3))
+
+
+def test_point_in_time_events(spark, folder, clean):
+    history = {}
+    for r in jobs.user_history(spark, folder).collect():
+        history.setdefault(r.deviceid, []).append(r)
+    expected = []
+    for e in clean["events"].itertuples():
+        versions, time = history.get(e.deviceid, []), None if pd.isna(e.event_ts) else e.event_ts.to_pydatetime()
+        held = [v for v in versions if time and v.install_dt and v.install_dt <= time.date()]
+        best = max(held, key=lambda v: (v.install_dt, v.version)) if held else next((v for v in versions if v.version == 1), None)
+        expected.append((e.deviceid, e.content_id, e.eventtimestamp, e.eventname, time, e.timespent,
+                         *([best.version, best.lang, best.district, best.platform, best.install_dt, best.campaign_id] if best else [None] * 6)))
+    assert max(map(len, history.values())) > 1
+    assert same_rows(jobs.point_in_time_events(spark, folder).collect(), expected)
+
+
+def test_retention_error_ranges_match_redrawn_devices(spark, folder):
+    chance = np.random.default_rng(3)
+    exact = {r.campaign_id: r for r in jobs.retention_by_campaign(spark, folder).collect()}
+    rows = jobs.retention_error_ranges(spark, folder).collect()
+    assert len(rows) == 3 * len(exact)
+    for r in rows:
+        assert r.retention == exact[r.campaign_id][r.measure] and 0 <= r.low <= r.retention <= r.high <= 1
+        low, high = np.quantile(chance.binomial(r.devices, r.retention, 20_000) / r.devices, [0.025, 0.975])
+        allowed = math.sqrt(r.retention * (1 - r.retention) / r.devices) / 2 + 1 / r.devices
+        assert abs(r.low - low) <= allowed and abs(r.high - high) <= allowed
+
+
+def test_backtest_counts_hits_of_the_most_opened_articles(spark, folder, clean):
+    ev = clean["events"].dropna(subset=["event_ts"])
+    day = ev["event_ts"].map(lambda t: pd.Timestamp(t).date())
+    start, known = day.max() - datetime.timedelta(days=6), set(clean["content"]["_id"])
+    before, opened = ev[day < start], ev[(day >= start) & (ev["eventname"] == "Opened")]
+    readers = before[(before["eventname"] == "Opened") & before["content_id"].isin(known)].groupby("content_id")["deviceid"].nunique()
+    ranking = sorted(readers.index, key=lambda c: (-readers[c], c))
+    seen, hit = before.groupby("deviceid")["content_id"].agg(set), set(zip(opened["deviceid"], opened["content_id"]))
+    devices = [d for d in opened["deviceid"].unique() if d in seen.index]
+    pairs = [(d, c) for d in devices for c in [c for c in ranking if c not in seen[d]][:10]]
+    got = {r.method: r for r in jobs.recommendation_backtest(spark, folder).collect()}
+    hits = sum(p in hit for p in pairs)
+    assert tuple(got["popularity"])[1:] == (len(devices), len(pairs), hits, hits / len(pairs))
+    assert got["model"].devices == len(devices) and got["model"].recommended == len(pairs)
+
+
+def test_lenient_cast_of_every_type(spark):
+    from readerpulse.operators.cleaning import lenient_cast
+    rows = [("1.5e3", " -12 ", "2024-02-29", "2024-02-29T10:00:00.250Z"), ("NaN", "1.5", "2024-02-30", "2024-02-29"),
+            ("n/a", "9223372036854775808", "2024/02/28", "Invalid Date"), (None, None, None, None), ("", "", "0000-00-00", "")]
+    df = lenient_cast(spark.createDataFrame(rows, "a string, b string, c string, d string"), {"a": "double", "b": "bigint", "c": "date", "d": "timestamp"})
+    got = df.selectExpr("a", "b", "c", "cast(d AS string) AS d").collect()
+    assert tuple(got[0]) == (1500.0, -12, datetime.date(2024, 2, 29), "2024-02-29 10:00:00.25")
+    assert math.isnan(got[1].a) and tuple(got[1])[1:] == (None, None, None)
+    assert [tuple(r) for r in got[2:]] == [(None,) * 4] * 3
