@@ -33,11 +33,11 @@ class PartVisitor:
     tokens_per_page = 1000
 
     def visit(self, part: Column) -> Column:
-        """(text, uri, tokens) of one part; an unknown type counts as text."""
+        """(text, uri, tokens) of one part; an unknown type counts as text, which is left to be escaped."""
         known = part.type.isin("image", "audio", "document")
         tokens = (F.when(part.type == "image", self.image(part)).when(part.type == "audio", self.audio(part))
                   .when(part.type == "document", self.document(part)))
-        text = F.when(known, F.concat(F.lit("<|"), part.type, F.lit("|>"))).otherwise(escape(F.coalesce(part.text, F.lit(""))))
+        text = F.when(known, F.concat(F.lit("<|"), part.type, F.lit("|>"))).otherwise(F.coalesce(part.text, F.lit("")))
         return F.struct(text.alias("text"), F.when(known, F.coalesce(part.uri, F.lit(""))).alias("uri"),
                         F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"))
 
@@ -51,6 +51,16 @@ class PartVisitor:
         return part.pages * self.tokens_per_page
 
 
+def join_parts(seen: Column) -> Column:
+    """The content of a turn. Texts are escaped once joined, as a control string may be split over several parts."""
+    def add(done: Column, part: Column) -> Column:
+        held = part.uri.isNotNull()
+        return F.struct(F.when(held, F.concat(done.text, escape(done.open), part.text)).otherwise(done.text).alias("text"),
+                        F.when(held, F.lit("")).otherwise(F.concat(done.open, part.text)).alias("open"))
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("open"))
+    return F.aggregate(seen, start, add, lambda done: F.concat(done.text, escape(done.open)))
+
+
 def text_parts(text: Column) -> Column:
     """Plain text as the only part of a turn."""
     null = lambda kind: F.lit(None).cast(kind)
@@ -72,7 +82,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None) -
                         F.coalesce("parts", F.array().cast(f"array<{PART}>")).alias("parts"))
     flat = flat.withColumn("seen", F.transform("parts", visitor.visit))
     held = F.filter(F.arrays_zip("parts", "seen"), lambda p: p.seen.uri.isNotNull())
-    flat = flat.select("conv_id", "turn", "role", F.array_join(F.transform("seen", lambda s: s.text), "").alias("content"),
+    flat = flat.select("conv_id", "turn", "role", join_parts(F.col("seen")).alias("content"),
                        F.transform(held, lambda p: F.struct(p.parts.type.alias("type"), p.seen.uri.alias("uri"),
                                                             p.seen.tokens.alias("tokens"))).alias("attachments"))
     whole = flat.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attachments"))).alias("turns"))
