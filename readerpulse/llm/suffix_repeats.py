@@ -2,10 +2,11 @@
 
 Neighbouring 50-byte windows that share an anchor (see ``Anchors``) form a stretch of text.
 Stretches whose anchor several documents hold meet in the shard of that anchor, so all
-copies of a window are in one shard. Each shard sorts the suffixes of its distinct stretches
-by induced sorting; permuted common prefixes then show which neighbours in that order share
-50 bytes, and so the smallest document of every window. A distinct stretch that is alone with
-its anchor shares no window with any other, so it is left out of the sorting.
+copies of a window are in one shard. They meet as digests first. Where all holders of an
+anchor have the same stretch, its smallest document is known at once. Only where stretches
+differ is their text sent, each once, and the shard sorts its suffixes by induced sorting;
+permuted common prefixes then show which neighbours in that order share 50 bytes, and so
+the smallest document of every window.
 
 An anchor that many blocks hold may have a stretch from nearly every document. Its stretches
 are cut into single windows, which meet by a hash of their own bytes instead, spread over all
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 from readerpulse.llm.packed_text import _BASE, binary_array, byte_values, mix, powers, text_bytes
 from readerpulse.llm.repeated_windows import intervals
-from readerpulse.llm.shared_keys import Anchors, Blocks, find, ids_of, in_id_order, received, shared_anchors
+from readerpulse.llm.shared_keys import Anchors, Blocks, find, ids_of, received, shared_anchors
 
 GRAM = 24
 MANY = 64  # entries of an anchor, one or two a block, from which its stretches are cut into windows
-SENT = "shard int, block int, keys binary, anchors binary, docs binary, several binary, lengths binary, texts binary"
+SENT = "shard int, block int, keys binary, anchors binary, docs binary, several binary"
+ASKED = "block int, shard int, keys binary"
+TEXTS = "shard int, keys binary, lengths binary, texts binary"
 FOUND = "block int, keys binary, docs binary, starts binary, stops binary"
+WHOLE = 0  # as the end of a run of windows: that of the stretch
 
 
 def induce(text: np.ndarray, order: np.ndarray, smaller: np.ndarray, heads: np.ndarray, backwards: bool) -> None:
@@ -160,70 +164,106 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
 
         return data, rows, found, found.row[runs], begin, end, found.key[runs], hashed
 
+    def by_shard(shards: np.ndarray) -> list[tuple[int, slice]]:
+        cuts = np.searchsorted(shards, np.arange(2**bits + 1))
+        return [(int(s), slice(cuts[s], cuts[s + 1])) for s in np.flatnonzero(np.diff(cuts))]
+
+    def digests(block: int, keys: np.ndarray, anchors: np.ndarray | None, ids: np.ndarray) -> list[dict]:
+        """Rows for the shards, with each distinct key once; windows of frequent anchors are their own anchors."""
+        own = keys if anchors is None else anchors
+        order = np.lexsort((keys, own))
+        keys, own, ids = keys[order], own[order], ids[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+        keys, own = keys[starts], own[starts]
+        return [{"shard": s, "block": block, "keys": keys[part].tobytes(), "anchors": None if anchors is None else own[part].tobytes(),
+                 "docs": first[part].tobytes(), "several": np.packbits(first[part] != last[part]).tobytes()}
+                for s, part in by_shard((own >> np.uint64(64 - bits)).astype(np.int64))]
+
     def send(table: pa.Table, back: pa.Table) -> pa.Table:
-        out = {c.split()[0]: [] for c in SENT.split(", ")}
+        out = []
         if table.num_rows and back.num_rows:
-            table = in_id_order(table, doc_id)
-            data, _, _, row, begin, end, anchor, hashed = stretches(table)
+            _, _, _, row, begin, end, anchor, hashed = stretches(table)
             known, wanted = received(back, bits)[0], anchor >> np.uint64(32 - bits)
             at, held = find(known, wanted)
             cut = held & (np.append(known, known[-1:] + np.uint64(1))[at + 1] == wanted)  # came back twice
-            whole, cut = np.flatnonzero(held & ~cut), np.flatnonzero(cut)
-            count = end[cut] - begin[cut] - size + 1
-            single = np.repeat(begin[cut] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
-            row = np.append(row[whole], np.repeat(row[cut], count))
-            begin, end = np.append(begin[whole], single), np.append(end[whole], single + size)
-            key = hashed(begin, end)
-            anchor = np.append(anchor[whole], key[len(whole):])
-            held = np.lexsort((key, anchor))
-            key, ids = key[held], ids_of(table, doc_id)[row[held]]
-            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else held
-            last = np.maximum.reduceat(ids, starts) if len(key) else ids
-            first = np.minimum.reduceat(ids, starts) if len(key) else ids
-            one = held[starts]
-            shard = (anchor[one] >> np.uint64(64 - bits)).astype(np.int64)
-            cuts = np.searchsorted(shard, np.arange(2**bits + 1))
-            for s in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[s], cuts[s + 1])
-                row_of = (s, table["__block"][0].as_py(), key[starts][part].tobytes(), anchor[one][part].tobytes(), first[part].tobytes(),
-                          (first != last)[part].tobytes(), (end - begin)[one][part].astype(np.int32).tobytes(), b"".join(data[begin[i]:end[i]].tobytes() for i in one[part]))
-                for column, value in zip(out, row_of):
-                    out[column].append(value)
-        return pa.table({c: pa.array(v, pa.int32() if c in ("shard", "block") else pa.binary()) for c, v in out.items()})
-
-    def meet(table: pa.Table) -> pa.Table:
-        load = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        keys, docs, several, lengths = load("keys", np.uint64), load("docs", np.int64), load("several", bool), load("lengths", np.int32)
-        coded = binary_array(load("texts", np.uint8), np.append(0, np.cumsum(lengths, dtype=np.int64))).dictionary_encode()
-        code, smallest = coded.indices.to_numpy(), np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+            whole, cut, ids, block = held & ~cut, np.flatnonzero(cut), ids_of(table, doc_id), table["__block"][0].as_py()
+            if whole.any():
+                out += digests(block, hashed(begin[whole], end[whole]), anchor[whole], ids[row[whole]])
+            if len(cut):
+                count = end[cut] - begin[cut] - size + 1
+                single = np.repeat(begin[cut] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
+                out += digests(block, hashed(single, single + size), None, ids[np.repeat(row[cut], count)])
+        return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((c, pa.binary()) for c in ("keys", "anchors", "docs", "several"))]))
+
+    def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys and anchors of all rows of a shard, and where each row's begin (plus the end)."""
+        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        anchors = [k if a is None else np.frombuffer(a, np.uint64) for k, a in zip(keys, table["anchors"].to_pylist())]
+        return np.concatenate(keys), np.concatenate(anchors), np.append(0, np.cumsum([len(k) for k in keys]))
+
+    def ask(table: pa.Table) -> pa.Table:
+        """For each stretch that differs from another with its anchor: its key, to one of the blocks that hold it."""
+        keys, anchors, rows = entries(table)
+        keys, at = np.unique(keys, return_index=True)
+        _, group, times = np.unique(anchors[at], return_inverse=True, return_counts=True)
+        differ = times[group] > 1
+        keys, row = keys[differ], np.searchsorted(rows, at[differ], "right") - 1
+        order = np.argsort(row, kind="stable")
+        keys, row = keys[order], row[order]
+        holders = np.unique(row)
+        parts = np.split(keys, np.searchsorted(row, holders[1:]))
+        return pa.table({"block": table["block"].combine_chunks().take(pa.array(holders)), "shard": pa.array([table["shard"][0].as_py()] * len(holders), pa.int32()),
+                         "keys": pa.array([p.tobytes() for p in parts[:len(holders)]], pa.binary())})
+
+    def give(table: pa.Table, asked: pa.Table) -> pa.Table:
+        out = []
+        if table.num_rows and asked.num_rows:
+            data, _, _, _, begin, end, _, hashed = stretches(table)
+            keys, at = np.unique(hashed(begin, end), return_index=True)
+            for shard, wanted in zip(asked["shard"].to_pylist(), asked["keys"].to_pylist()):
+                place, held = find(keys, np.frombuffer(wanted, np.uint64))
+                one = at[place[held]]
+                lengths = end[one] - begin[one]
+                text = data[np.repeat(begin[one] - np.append(0, np.cumsum(lengths))[:-1], lengths) + np.arange(lengths.sum())]
+                out.append({"shard": shard, "keys": keys[place[held]].tobytes(), "lengths": lengths.astype(np.int32).tobytes(), "texts": text.tobytes()})
+        return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("keys", "lengths", "texts"))]))
+
+    def meet(table: pa.Table, texts: pa.Table) -> pa.Table:
+        held, _, rows = entries(table)
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
+        several = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(table["several"].to_pylist(), np.diff(rows).tolist())]).astype(bool)
+        keys, code = np.unique(held, return_inverse=True)
+        smallest = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(smallest, code, docs)
-        anchor, windows = np.empty(len(smallest), np.uint64), np.empty(len(smallest), np.int64)
-        anchor[code], windows[code] = load("anchors", np.uint64), lengths - size + 1
-        _, group, times = np.unique(anchor, return_inverse=True, return_counts=True)
-        # Runs of windows with one smallest document, for each distinct stretch: those alone with their anchor are one run.
-        alone, met = np.flatnonzero(times[group] == 1), np.flatnonzero(times[group] > 1)
-        start, stop, whose, run_doc = np.zeros(len(alone), np.int64), windows[alone], alone, smallest[alone]
+        # Runs of windows with one smallest document, for each distinct stretch: those that differ from none are one run.
+        load = lambda name, kind: np.frombuffer(b"".join(texts[name].to_pylist()), kind)
+        met, lengths = np.searchsorted(keys, load("keys", np.uint64)), load("lengths", np.int32).astype(np.int64)
+        whose = np.delete(np.arange(len(keys)), met)
+        start, stop, run_doc = np.zeros(len(whose), np.int64), np.full(len(whose), WHOLE), smallest[whose]
         if len(met):
-            first, rows = first_documents(coded.dictionary.take(pa.array(met)), smallest[met], size)
-            begin = np.append(0, np.cumsum(windows[met]))
-            at = np.repeat(rows[:-1] - begin[:-1], windows[met]) + np.arange(begin[-1])
-            owner = np.repeat(np.arange(len(met)), windows[met])
+            windows = lengths - size + 1
+            first, bounds = first_documents(binary_array(load("texts", np.uint8), np.append(0, np.cumsum(lengths))), smallest[met], size)
+            begin = np.append(0, np.cumsum(windows))
+            at = np.repeat(bounds[:-1] - begin[:-1], windows) + np.arange(begin[-1])
+            owner = np.repeat(np.arange(len(met)), windows)
             run = np.flatnonzero(np.append(True, (first[at[1:]] != first[at[:-1]]) | (owner[1:] != owner[:-1])))
             last, owner = at[np.append(run[1:], len(at)) - 1], owner[run]
-            start, stop = np.append(start, at[run] - rows[owner]), np.append(stop, last - rows[owner] + 1)
+            start, stop = np.append(start, at[run] - bounds[owner]), np.append(stop, last - bounds[owner] + 1)
             whose, run_doc = np.append(whose, met[owner]), np.append(run_doc, first[at[run]])
             order = np.argsort(whose, kind="stable")
             start, stop, whose, run_doc = start[order], stop[order], whose[order], run_doc[order]
-        bounds = np.searchsorted(whose, np.arange(len(windows) + 1))
+        bounds = np.searchsorted(whose, np.arange(len(keys) + 1))
         count = np.diff(bounds)[code]
         each = np.repeat(bounds[code] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
         item = np.repeat(np.arange(len(code)), count)
         told = (run_doc[each] < docs[item]) | several[item]
         each, item = each[told], item[told]
-        cuts = np.searchsorted(item, np.append(0, np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])))
+        cuts = np.searchsorted(item, rows)
         parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
         pack = lambda values: pa.array([values[p].tobytes() for p in parts], pa.binary())
-        return pa.table({"block": table["block"], "keys": pack(keys[item]), "docs": pack(run_doc[each]), "starts": pack(start[each]), "stops": pack(stop[each])})
+        return pa.table({"block": table["block"], "keys": pack(held[item]), "docs": pack(run_doc[each]),
+                         "starts": pack(start[each].astype(np.int32)), "stops": pack(stop[each].astype(np.int32))})
 
     def remove(table: pa.Table, back: pa.Table) -> pa.Table:
         data, rows, found, row, begin, end, _, hashed = stretches(table)
@@ -238,14 +278,16 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         leading[keys >> np.uint64(44)] = True
         alone = np.flatnonzero(leading[window >> np.uint64(44)])
         row, begin, key = np.append(row, found.row[alone]), np.append(begin, found.start[alone]), np.append(key, window[alone])
+        end = np.append(end, found.start[alone] + size)
         low = np.searchsorted(keys, key)
         count = np.searchsorted(keys, key, "right") - low
         entry = order[np.repeat(low - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())]
         item = np.repeat(np.arange(len(key)), count)
         later = load("docs", np.int64)[entry] < ids_of(table, doc_id)[row[item]]
         entry, item = entry[later], item[later]
-        np.add.at(change, begin[item] + load("starts", np.int64)[entry], 1)
-        np.subtract.at(change, begin[item] + load("stops", np.int64)[entry] - 1 + size, 1)
+        stop = load("stops", np.int32)[entry]
+        np.add.at(change, begin[item] + load("starts", np.int32)[entry], 1)
+        np.subtract.at(change, np.where(stop == WHOLE, end[item], begin[item] + stop - 1 + size), 1)
         gone = np.cumsum(change[:-1]) > 0
         kept = np.append(0, np.cumsum(~gone))[rows]
         return pa.table([*(table[c] for c in names), pa.array(np.diff(rows)), pa.array(np.diff(rows) - np.diff(kept)), intervals(gone, rows),
@@ -254,4 +296,5 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
     sent = blocks.apply_with(shared_anchors(blocks, doc_id, anchors, MANY), send, SENT)
     types = {"n_bytes": "long", "n_removed": "long", "removed": "array<struct<start:int,stop:int>>", "kept_bytes": "binary"}
     schema = docs.withColumns({c: F.lit(None).cast(t) for c, t in types.items()}).schema
-    return blocks.apply_with(sent.groupBy("shard").applyInArrow(meet, FOUND), remove, schema)
+    texts = blocks.apply_with(sent.groupBy("shard").applyInArrow(ask, ASKED), give, TEXTS)
+    return blocks.apply_with(sent.groupBy("shard").cogroup(texts.groupBy("shard")).applyInArrow(meet, FOUND), remove, schema)
