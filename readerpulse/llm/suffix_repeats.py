@@ -142,7 +142,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
     named like the results are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "removed", "kept_bytes", "__block")
-    blocks = Blocks(docs, doc_id, text, 2 << 20, finer=2)
+    blocks = Blocks(docs, doc_id, text, 4 << 20, finer=1)
     bits, names, gram = blocks.bits, docs.columns, min(GRAM, size)
 
     def anchors(table: pa.Table) -> Anchors:
@@ -168,43 +168,40 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         cuts = np.searchsorted(shards, np.arange(2**bits + 1))
         return [(int(s), slice(cuts[s], cuts[s + 1])) for s in np.flatnonzero(np.diff(cuts))]
 
-    def digests(block: int, keys: np.ndarray, anchors: np.ndarray | None, ids: np.ndarray) -> list[dict]:
-        """Rows for the shards, with each distinct key once; windows of frequent anchors are their own anchors."""
-        own = keys if anchors is None else anchors
-        order = np.lexsort((keys, own))
-        keys, own, ids = keys[order], own[order], ids[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
-        keys, own = keys[starts], own[starts]
-        return [{"shard": s, "block": block, "keys": keys[part].tobytes(), "anchors": None if anchors is None else own[part].tobytes(),
-                 "docs": first[part].tobytes(), "several": np.packbits(first[part] != last[part]).tobytes()}
-                for s, part in by_shard((own >> np.uint64(64 - bits)).astype(np.int64))]
-
     def send(table: pa.Table, back: pa.Table) -> pa.Table:
+        """Rows for the shards, with each distinct key once; windows of frequent anchors are their own anchors."""
         out = []
         if table.num_rows and back.num_rows:
             _, _, _, row, begin, end, anchor, hashed = stretches(table)
             known, wanted = received(back, bits)[0], anchor >> np.uint64(32 - bits)
             at, held = find(known, wanted)
             cut = held & (np.append(known, known[-1:] + np.uint64(1))[at + 1] == wanted)  # came back twice
-            whole, cut, ids, block = held & ~cut, np.flatnonzero(cut), ids_of(table, doc_id), table["__block"][0].as_py()
-            if whole.any():
-                out += digests(block, hashed(begin[whole], end[whole]), anchor[whole], ids[row[whole]])
-            if len(cut):
-                count = end[cut] - begin[cut] - size + 1
-                single = np.repeat(begin[cut] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
-                out += digests(block, hashed(single, single + size), None, ids[np.repeat(row[cut], count)])
+            whole, cut = np.flatnonzero(held & ~cut), np.flatnonzero(cut)
+            count = end[cut] - begin[cut] - size + 1
+            single = np.repeat(begin[cut] - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
+            keys = hashed(np.append(begin[whole], single), np.append(end[whole], single + size))
+            anchors, ids = np.append(anchor[whole], keys[len(whole):]), ids_of(table, doc_id)[np.append(row[whole], np.repeat(row[cut], count))]
+            order = np.lexsort((keys, anchors))
+            keys, anchors, ids = keys[order], anchors[order], ids[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+            if len(starts):
+                first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+                keys, anchors, block = keys[starts], anchors[starts], table["__block"][0].as_py()
+                short = (anchors >> np.uint64(32 - bits)).astype(np.uint32)  # the bits after those of the shard
+                out = [{"shard": s, "block": block, "keys": keys[part].tobytes(), "anchors": short[part].tobytes(),
+                        "docs": first[part].tobytes(), "several": np.packbits(first[part] != last[part]).tobytes()}
+                       for s, part in by_shard((anchors >> np.uint64(64 - bits)).astype(np.int64))]
         return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((c, pa.binary()) for c in ("keys", "anchors", "docs", "several"))]))
 
-    def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys and anchors of all rows of a shard, and where each row's begin (plus the end)."""
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        anchors = [k if a is None else np.frombuffer(a, np.uint64) for k, a in zip(keys, table["anchors"].to_pylist())]
-        return np.concatenate(keys), np.concatenate(anchors), np.append(0, np.cumsum([len(k) for k in keys]))
+    def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of all rows of a shard, and where each row's begin (plus the end)."""
+        keys = table["keys"].to_pylist()
+        return np.frombuffer(b"".join(keys), np.uint64), np.append(0, np.cumsum([len(k) // 8 for k in keys]))
 
     def ask(table: pa.Table) -> pa.Table:
         """For each stretch that differs from another with its anchor: its key, to one of the blocks that hold it."""
-        keys, anchors, rows = entries(table)
+        keys, rows = entries(table)
+        anchors = np.frombuffer(b"".join(table["anchors"].to_pylist()), np.uint32)
         keys, at = np.unique(keys, return_index=True)
         _, group, times = np.unique(anchors[at], return_inverse=True, return_counts=True)
         differ = times[group] > 1
@@ -230,7 +227,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50, doc_id: str = "doc_id
         return pa.Table.from_pylist(out, pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("keys", "lengths", "texts"))]))
 
     def meet(table: pa.Table, texts: pa.Table) -> pa.Table:
-        held, _, rows = entries(table)
+        held, rows = entries(table)
         docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
         several = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(table["several"].to_pylist(), np.diff(rows).tolist())]).astype(bool)
         keys, code = np.unique(held, return_inverse=True)
