@@ -19,6 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows end to end, and where each row starts (plus the end). NULL is empty."""
+    pa.default_memory_pool().release_unused()  # of earlier batches: a worker process serves many tasks
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
