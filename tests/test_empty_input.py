@@ -44,6 +44,11 @@ def test_job_on_empty_landing(spark, empty, name):
         assert rows == []
     elif name in ("cleaning_rejects", "conflicting_duplicates", "sql_views", "parquet_repartitioned"):
         assert all(v in (0, None) for r in rows for v in tuple(r)[1:] if not isinstance(v, str))
+    elif name == "recommendation_backtest":
+        assert [tuple(r) for r in rows] == [("popularity", 0, 0, 0, None), ("model", 0, 0, 0, None)]
+    elif name in ("report_metrics", "daily_refresh"):
+        totals = {r.report: r.value for r in rows}
+        assert totals == {n: v for n, (v, *rest) in ZERO_ROW.items() if n in pipeline.REPORT_KEYS} and len(rows) == 7
     else:
         assert rows == []
 
