@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +18,17 @@ _BYTE_VALUE = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.u
 _BASE = 0x9E3779B97F4A7C15
 
 
+def release_memory() -> None:
+    """Return what earlier batches freed to the system, as a worker process lives on for many tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows end to end, and where each row starts (plus the end). NULL is empty."""
-    pa.default_memory_pool().release_unused()  # of earlier batches: a worker process serves many tasks
+    release_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
