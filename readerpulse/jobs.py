@@ -25,7 +25,7 @@ from readerpulse.incremental import (
 from readerpulse.lake import Lake
 from readerpulse.operators import cleaning, quality
 from readerpulse.operators.enrich import enrich, with_record_in_force
-from readerpulse.plans import approx, combined, content, events, lifecycle, models, recommend, trends, users
+from readerpulse.plans import approx, combined, content, events, lifecycle, models, reading, recommend, trends, users
 from readerpulse.schemas import ORGANIC_CAMPAIGN, UNKNOWN_DISTRICT, VALID_EVENT_NAMES, raw_schema
 from readerpulse.session import run_dir
 from readerpulse.sources.tables import has_line_breaks, read_raw_csv, read_table, register_views, write_raw_csv, write_table
@@ -254,6 +254,16 @@ def trending_articles(spark: SparkSession, root: str) -> DataFrame:
     return trends.trending_articles(Lake(spark, root).event_rows())
 
 
+def related_articles(spark: SparkSession, root: str) -> DataFrame:
+    """For each article, the ten others that most share its readers."""
+    return reading.related_articles(Lake(spark, root).event_rows())
+
+
+def frequent_reading_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of articles that at least 1 % of the devices, and ten of them, follow."""
+    return reading.frequent_reading_paths(Lake(spark, root).event_rows())
+
+
 def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per platform, how far devices take an article along Shown, Opened, Front, Back and Shared in that order."""
     lake = Lake(spark, root)

@@ -218,6 +218,14 @@ SESSION_LENGTHS_SQL = over_clean(
     "SELECT deviceid, min(event_ts) AS session_start, max(event_ts) AS session_end, "
     "(epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6 AS duration_seconds, "
     "count(*) AS events, count(DISTINCT content_id) AS articles FROM s GROUP BY deviceid, session")
+# Sessions in which each event follows the one before by less than half an hour.
+READING_SESSIONS_SQL = over_clean(
+    ", t AS (SELECT deviceid, content_id, event_ts, coalesce(event_ts - lag(event_ts) OVER w >= INTERVAL 30 MINUTE, true) AS opens "
+    "FROM clean_events WHERE event_ts IS NOT NULL WINDOW w AS (PARTITION BY deviceid ORDER BY event_ts)), "
+    "s AS (SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY deviceid ORDER BY event_ts "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM t) "
+    "SELECT deviceid, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events, "
+    "count(DISTINCT content_id) AS articles FROM s GROUP BY deviceid, session")
 ACTIVE_WEEK_STREAKS_SQL = over_clean(
     f", w AS (SELECT DISTINCT deviceid, {_WEEK} AS week_start FROM clean_events WHERE event_ts IS NOT NULL), "
     "r AS (SELECT deviceid, datediff('day', DATE '1970-01-05', week_start) // 7 "
@@ -332,6 +340,16 @@ TRENDING_ARTICLES_SQL = over_clean(
     "SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, readers DESC, content_id) AS INT) AS rank, "
     "content_id, readers, previous_readers, rise FROM d WHERE rise > 0 QUALIFY rank <= 10")
 
+RELATED_ARTICLES_SQL = over_clean(
+    ", o AS (SELECT DISTINCT deviceid, content_id FROM clean_events WHERE eventname = 'Opened'), "
+    "n AS (SELECT content_id, count(*) AS readers FROM o GROUP BY 1), "
+    "p AS (SELECT a.content_id, b.content_id AS related_id, count(*) AS common_readers FROM o a JOIN o b "
+    "ON a.deviceid = b.deviceid AND a.content_id <> b.content_id GROUP BY 1, 2 HAVING count(*) >= 3), "
+    "s AS (SELECT p.*, common_readers / (n.readers + m.readers - common_readers) AS similarity FROM p "
+    "JOIN n ON n.content_id = p.content_id JOIN n m ON m.content_id = p.related_id) "
+    "SELECT content_id, CAST(row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, related_id) AS INT) AS rank, "
+    "related_id, common_readers, similarity FROM s QUALIFY rank <= 10")
+
 
 def _step(number: int, name: str) -> str:
     return (f"s{number} AS (SELECT s.deviceid, s.content_id, min(e.event_ts) AS at FROM s{number - 1} s JOIN clean_events e "
