@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readerpulse.llm.components import kept
+
 BLOCK_WORDS = 100_000
 LEAST_BLOCKS = 16  # of a source, so that a partial pass can stop near its budget
+MOST_BLOCKS = 100_000  # of a source, so that one task can order them; blocks of larger sources hold more words
 BROADCAST_ROWS = 100_000
 STEPS = 50  # each halves the range of the exponent
 
@@ -51,15 +54,19 @@ def exponent_for(shares: Column, max_repeats: float | None, target_entropy: floa
     return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), ends, halve).high
 
 
-def source_weights(docs: DataFrame, source: str, text: str, max_repeats: float | None = None,
-                   target_entropy: float | None = None, budget: int | None = None) -> DataFrame:
-    """(source, words, weight, passes): how often each source is read to reach its tempered weight.
+def source_words(docs: DataFrame, source: str, text: str) -> DataFrame:
+    """(source, words): the words of each source, counted once and stored."""
+    return kept(docs.groupBy(F.col(source).alias("source")).agg(F.sum(word_count(F.col(text))).alias("words")))
+
+
+def source_weights(totals: DataFrame, max_repeats: float | None = None, target_entropy: float | None = None,
+                   budget: int | None = None) -> DataFrame:
+    """``totals`` (source, words) with ``weight`` and ``passes``: how often each source is read to reach its tempered weight.
 
     Without a budget the source that needs it least is read exactly once, so no document is
     left out; with one, about that many words are chosen in all. A source without any word
     is read once.
     """
-    totals = docs.groupBy(F.col(source).alias("source")).agg(F.sum(word_count(F.col(text))).alias("words"))
     corpus = totals.where("words > 0").agg(F.collect_list(F.col("words").cast("double")).alias("sizes"), F.sum("words").alias("all"))
     corpus = corpus.withColumn("shares", F.transform("sizes", lambda w: w / F.col("all")))
     corpus = corpus.withColumn("exponent", F.when(F.size("shares") > 0, exponent_for(F.col("shares"), max_repeats, target_entropy)))
@@ -91,28 +98,31 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 1.5, target_entropy
     once) or ``target_entropy`` (nats). Sorting by ``slot`` (0 to 1) interleaves the
     sources evenly. NULL is a source of its own; NULL and empty texts count no words and
     stay with their block. A partial pass ends with the block that reaches the budget.
-    Input columns named ``pass`` or ``slot`` are replaced.
+    Input columns named ``pass`` or ``slot`` are replaced; all others may have any name.
+    The documents are read three times: for the words of each source, for those of each
+    block, and for the result.
     """
     if target_entropy is not None:
         max_repeats = None
-    docs = docs.drop("pass", "slot", "__source", "__block")
-    weights = source_weights(docs, source, text, max_repeats, target_entropy, budget)
-    weights = weights.select(F.col("source").alias("__source"), "passes",
-                             F.ceil(F.greatest(F.col("words") / BLOCK_WORDS, F.lit(LEAST_BLOCKS))).alias("blocks"),
-                             (F.col("words") * (F.col("passes") - F.floor("passes"))).alias("last"))
-    blocked = docs.join(within(weights), F.col(source).eqNullSafe(F.col("__source")))
-    blocked = blocked.withColumn("__block", F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), "blocks"))
-    sizes = blocked.groupBy("__source", "__block", "passes", "blocks", "last").agg(F.sum(word_count(F.col(text))).alias("words"))
+    docs = docs.drop("pass", "slot")
+    names = docs.columns
+    doc_id, source, text = (f"c{names.index(name)}" for name in (doc_id, source, text))
+    docs = docs.toDF(*[f"c{i}" for i in range(len(names))])  # no name clashes with the columns added below
+    weights = source_weights(source_words(docs, source, text), max_repeats, target_entropy, budget)
+    size = F.greatest(F.col("words") / BLOCK_WORDS, F.lit(LEAST_BLOCKS))
+    weights = kept(weights.select(F.col("source").alias("from"), "passes", F.ceil(F.least(size, F.lit(MOST_BLOCKS))).alias("blocks"),
+                                  (F.col("words") * (F.col("passes") - F.floor("passes"))).alias("last")))
+    blocked = docs.join(within(weights), F.col(source).eqNullSafe(F.col("from")))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), "blocks"))
+    sizes = blocked.groupBy("from", "block", "passes", "last").agg(F.sum(word_count(F.col(text))).alias("words"))
     passes = sizes.withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes") - 1, F.lit(0)).cast("int"))))
-    order = Window.partitionBy("__source", "pass").orderBy(F.xxhash64(F.lit(seed), "pass", "__block"), "__block")
+    order = Window.partitionBy("from", "pass").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "block")
     order = passes.withColumns({
         "rank": F.row_number().over(order) - 1,
         "before": F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("words")})
-    turns = Window.partitionBy("__source")
+    turns = Window.partitionBy("from")
     turn = F.row_number().over(turns.orderBy("pass", "rank")) - 1
-    chosen = order.where("pass < floor(passes) OR before < last").select(
-        F.col("__source").alias("__from"), F.col("__block").alias("__part"), "pass",
-        (turn / F.count("*").over(turns)).alias("slot"))
-    return blocked.drop("passes", "blocks", "last").join(
-        within(chosen), F.col("__source").eqNullSafe(F.col("__from")) & (F.col("__block") == F.col("__part"))
-    ).drop("__source", "__block", "__from", "__part")
+    chosen = kept(order.where("pass < floor(passes) OR before < last").select(
+        F.col("from").alias("chosen_from"), F.col("block").alias("chosen_block"), "pass", (turn / F.count("*").over(turns)).alias("slot")))
+    found = blocked.join(within(chosen), F.col("from").eqNullSafe(F.col("chosen_from")) & (F.col("block") == F.col("chosen_block")))
+    return found.select(*docs.columns, "pass", "slot").toDF(*names, "pass", "slot")
