@@ -28,11 +28,17 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", difference, difference)
 
 
+def precision(vectors: np.ndarray) -> type:
+    """32-bit floats where squared distances fit them, and 64-bit ones for shards with very large or very small vectors."""
+    sizes = np.abs(vectors).max(axis=1)
+    return np.float32 if sizes.min() > 1e-12 and sizes.max() < 1e12 else np.float64
+
+
 def walk(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, start: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ``beam`` nearest vectors that a greedy walk meets (-1: none), and their squared distances."""
     n, rows = len(queries), np.arange(len(queries))[:, None]
     ids = np.full((n, beam), -1)
-    far = np.full((n, beam), np.inf, np.float32)
+    far = np.full((n, beam), np.inf, vectors.dtype)
     ids[:, 0], far[:, 0] = start, distances(queries, np.broadcast_to(vectors[start], (n, 1, vectors.shape[1])))[:, 0]
     done, seen = np.zeros((n, beam), bool), np.zeros((n, len(vectors) + 1), bool)
     seen[:, start] = seen[:, -1] = True
@@ -50,7 +56,7 @@ def walk(queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, start: int
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         near[seen[at, near]] = -1
         seen[at, near] = True
-        new = np.where(near >= 0, distances(queries[active], vectors[near]), np.inf).astype(np.float32)
+        new = np.where(near >= 0, distances(queries[active], vectors[near]), np.inf).astype(vectors.dtype)
         all_ids, all_far = np.concatenate([ids[active], near], 1), np.concatenate([far[active], new], 1)
         best = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
         ids[active], far[active] = np.take_along_axis(all_ids, best, 1), np.take_along_axis(all_far, best, 1)
@@ -120,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
         table = table.sort_by("id")
         ids, data = table["id"].to_numpy(), np.array(table["vector"].to_pylist())
         distinct, member = np.unique(data, axis=0, return_inverse=True)
-        edges, start = build(distinct.astype(np.float32))
+        edges, start = build(distinct.astype(precision(distinct)))
         order = np.argsort(member.ravel(), kind="stable")  # ids stay in order within a vector
         pack = lambda a, kind: [a.astype(kind).tobytes()]
         return pa.table({"length": [data.shape[1]], "shard": [table["shard"][0].as_py()], "start": [start], "ids": pack(ids[order], np.int64),
@@ -133,10 +139,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
             ids, member = load("ids", np.int64), load("member", np.int64)
             data = load("vectors", np.float64).reshape(-1, g["length"])
             first = np.searchsorted(member, np.arange(len(data) + 1))
+            data_kind = precision(data)
+            edges = load("edges", np.int64).reshape(len(data), -1)
             wanted, own = np.array(asked["vector"].to_pylist()), asked["id"].to_numpy()
             for a in range(0, len(own), 200):
                 part = wanted[a:a + 200]
-                found, _ = walk(part.astype(np.float32), data.astype(np.float32), load("edges", np.int64).reshape(len(data), -1), g["start"], BEAM)
+                kind = max(precision(part), data_kind, key=lambda k: np.dtype(k).itemsize)
+                found, _ = walk(part.astype(kind), data.astype(kind), edges, g["start"], BEAM)
                 exact = np.where(found >= 0, np.sqrt(distances(part, data[found])), np.inf)
                 for q, near, far in zip(own[a:a + 200].tolist(), found, exact):
                     best = [(d, i) for v, d in zip(near, far) if v >= 0 for i in ids[first[v]:first[v + 1]][:k + 1].tolist() if i != q]

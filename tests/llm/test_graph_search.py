@@ -40,3 +40,21 @@ def test_ties_copies_and_odd_vectors(spark):
     check(found, by_hand(rows, range(0, 60, 10), 10), 1.0)
     assert graph_search.nearest(table.limit(0), table).count() == 0
     assert graph_search.nearest(table.where("vec_id < 4"), table.where("vec_id = 0")).count() == 3
+
+
+def test_recall_with_full_shards(spark, data_dir):
+    rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").collect()
+            if r.embedding and np.isfinite(np.array(r.embedding, float)).all() and any(r.embedding)]
+    given, rng = np.array([v for _, v in rows]), np.random.default_rng(1)
+    noisy = np.concatenate([given + rng.normal(0, given.std() / 3, given.shape) for _ in range(-(-10_000 // len(given)))])[:10_000]
+    rows = list(enumerate(noisy.tolist()))  # copies of the given vectors with noise, so that two shards are full
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    check(graph_search.nearest(table, table.where("vec_id % 100 = 0")), by_hand(rows, range(0, 10_000, 100), 10), 0.95)
+
+
+def test_very_large_and_very_small_vectors(spark):
+    rng = np.random.default_rng(2)
+    for size in (1e25, 1e-25):
+        rows = [(i, (v * size).tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))] + [(300, [1.0] * 8)]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        check(graph_search.nearest(table, table.where("vec_id % 20 = 0")), by_hand(rows, range(0, 301, 20), 10), 0.95)
