@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from readerpulse import pipeline
 from readerpulse.functions.calendar import utc_day, week_start
 from readerpulse.functions.parsing import with_event_time
+from readerpulse.erasure import Erasure, devices_of_last_file
 from readerpulse.incremental import (
     DailyRefresh,
     IncrementalContent,
@@ -547,6 +548,17 @@ def daily_refresh(spark: SparkSession, root: str, files_per_run: int = 15) -> Da
     return DailyRefresh(Lake(spark, root), run_dir(spark, "daily-refresh")).run_all(files_per_run)
 
 
+def erase_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the devices of the user file that landed last from stored copies of all tables that hold device ids."""
+    lake, out = Lake(spark, root), run_dir(spark, "erase-devices")
+    tables = {"app_users": lake.raw_users(), "app_events": lake.raw_events(), "quarantine_events": quality.quarantine_events(lake.raw_events()),
+              "clean_users": lake.users(), "clean_events": lake.events(), "enriched_events": lake.fact()}
+    for name, table in tables.items():
+        write_table(table, f"{out}/{name}")
+    devices = devices_of_last_file(lake.raw_users(), lake.landed_files())
+    return Erasure(spark, {name: f"{out}/{name}" for name in tables}, devices, f"{out}/erasure").run()
+
+
 # Models ---------------------------------------------------------------------
 
 def category_transition_stationary(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def test_job_on_empty_landing(spark, empty, name):
         assert all(tuple(r)[2:] == (0, 0, 0, 0) for r in rows)
     elif name == "engagement_concentration":
         assert rows == []
-    elif name in ("cleaning_rejects", "conflicting_duplicates", "sql_views", "parquet_repartitioned"):
+    elif name in ("cleaning_rejects", "conflicting_duplicates", "sql_views", "parquet_repartitioned", "erase_devices"):
         assert all(v in (0, None) for r in rows for v in tuple(r)[1:] if not isinstance(v, str))
     elif name == "recommendation_backtest":
         assert [tuple(r) for r in rows] == [("popularity", 0, 0, 0, None), ("model", 0, 0, 0, None)]
