@@ -151,6 +151,32 @@ def test_incremental_events_survive_a_stop(spark, landing, stop_at, monkeypatch,
     assert not table.run_once()
 
 
+def test_a_backlog_takes_few_runs():
+    """Runs grow with the files done before, so that a table is not rewritten ever more often; no file is left."""
+    for backlog in (1, 12, 300, 1800, 100_000):
+        left, taken = backlog, []
+
+        def run_once(most):
+            nonlocal left
+            taken.append(min(left, most))
+            left -= taken[-1]
+            return taken[-1] > 0
+        incremental.work_off(run_once, 12)
+        assert sum(taken) == backlog and taken[0] == min(backlog, 12) and len(taken) <= 8
+        assert sum(sum(taken[:i + 1]) for i in range(len(taken) - 1)) <= 2.5 * backlog
+
+
+def test_stored_files_follow_runs_not_landed_files(spark):
+    """Made-up files whose late rows reach back to every earlier day."""
+    root = tempfile.mkdtemp(prefix="late-")
+    rows = [("a", "x", str(1704067200000 + 86400000 * day), str(file), "Shown", f"f{file:02d}") for file in range(20) for day in range(file + 1)]
+    spark.createDataFrame(rows, raw_schema("Event")).write.parquet(f"{root}/raw")
+    manifest = spark.createDataFrame([], "file_name string, dataset string, landed_at timestamp")
+    table = IncrementalEvents(spark, spark.read.parquet(f"{root}/raw"), manifest, f"{root}/state")
+    assert {r.timespent for r in table.run_all(files_per_run=4).collect()} == {19.0}
+    assert len([f for _, _, names in os.walk(f"{root}/state/typed") for f in names if f.endswith(".parquet")]) <= 4 + 20
+
+
 def batch_tables(lake):
     return lake.users(), lake.content(), lake.events(), lake.fact()
 
