@@ -11,7 +11,7 @@ from readerpulse import jobs
 from readerpulse.lake import Lake
 from readerpulse.plans import reading
 from readerpulse.schemas import raw_schema
-from readerpulse.streaming.events import SessionStream
+from readerpulse.streaming.events import DailyActiveStream, HourlyActivityStream, PlatformFunnelStream, SessionStream
 
 SCHEMA = "deviceid string, content_id string, eventname string, event_ts timestamp"
 
@@ -93,3 +93,20 @@ def test_late_events_extend_and_join_sessions(landing):
     assert landing(("x", 11, 10, 0), ("x", 10, 0, 0)) == [(600, 600, 1, 1), (630, 630, 1, 1), (670, 670, 1, 1)]  # one copy
     assert landing(("x", 10, 50, 0)) == [(600, 600, 1, 1), (630, 670, 3, 2)]  # joins two
     assert landing(("z", 10, 1, 0), ("x", 9, 40, 0)) == [(580, 670, 6, 3)]
+
+
+def test_streams_keep_no_growing_state(spark):
+    """However many files land, a run takes them in one trigger and no state store holds the events."""
+    source, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="streams-")
+    rows = [(f"d{i % 7}", "x", str(1704067200000 + i % 30 * 60000), "1", "Opened", "f") for i in range(60)]  # made up; each comes twice or more
+    users = spark.createDataFrame([("d1", "en", None, "IOS", None, "k")], "deviceid string, lang string, district string, platform string, install_dt date, campaign_id string")
+    spark.createDataFrame(rows, raw_schema("Event")).repartition(6).write.mode("append").parquet(source)
+    distinct = set(rows)
+    for kind, more in ((DailyActiveStream, ()), (HourlyActivityStream, ()), (PlatformFunnelStream, (users,)), (SessionStream, ())):
+        stream = kind(spark, source, f"{state}/{kind.__name__}", *more)
+        (query,) = stream.queries()
+        query.awaitTermination()
+        assert [p.stateOperators for p in query.recentProgress if p.numInputRows] == [[]]
+        stream.run_available()
+        found = [r.asDict() for r in stream.result().collect()]
+        assert sum(r.get("events", r.get("dau")) for r in found) == (7 if kind is DailyActiveStream else len(distinct))
