@@ -84,6 +84,13 @@ def test_full_refresh_counts_match_each_output(spark, landing):
     assert out == {r.output: r.rows for r in pipeline.full_refresh(spark, landing).collect()}
 
 
+@pytest.mark.parametrize("job, table", [(pipeline.full_refresh, "refresh/clean_events"), (jobs.report_metrics, "clean/events_for_metrics")])
+def test_file_count_of_clean_events_follows_their_size(spark, landing, job, table):
+    """A fixed count would give each writing task a fixed share of all events, however many there are."""
+    job(spark, landing)
+    assert len([f for f in os.listdir(Lake(spark, landing).output_path(table)) if f.endswith(".parquet")]) == 1
+
+
 def test_a_damaged_part_file_leaves_every_landing_as_it_was(spark, landing):
     dest, damaged = tempfile.mkdtemp(prefix="dest-"), tempfile.mkdtemp(prefix="damaged-")
     good = {"User": f"{landing}/app_users.parquet", "Event": f"{landing}/app_events.parquet"}
