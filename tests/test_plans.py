@@ -88,3 +88,11 @@ def test_events_are_reduced_before_the_join_to_users(spark, data_dir, monkeypatc
 def test_active_device_reports_never_shuffle_whole_event_keys(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert not any("hashpartitioning" in line and "content_id" in line for line in plan.splitlines())
+
+
+def test_merged_events_group_by_device_and_article_without_another_shuffle(spark, data_dir):
+    from readerpulse.lake import Lake
+    counts = Lake(spark, f"{data_dir}/sf0.001").events().groupBy("deviceid", "content_id", "eventname").count()
+    plan = _plan(counts)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]  # nothing is held before the shuffle
