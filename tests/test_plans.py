@@ -96,3 +96,17 @@ def test_merged_events_group_by_device_and_article_without_another_shuffle(spark
     plan = _plan(counts)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[1]  # nothing is held before the shuffle
+
+
+def _given(monkeypatch, spark, data_dir, job, module, name):
+    """What ``job`` hands to a function of ``module``."""
+    given = []
+    monkeypatch.setattr(module, name, lambda *args: given.append(args) or args[0])
+    getattr(jobs, job)(spark, f"{data_dir}/sf0.001")
+    return given[0][0]
+
+
+def test_category_switches_are_counted_once(spark, data_dir, monkeypatch):
+    from readerpulse.plans import models
+    counts = _given(monkeypatch, spark, data_dir, "category_transition_stationary", models, "stationary_shares")
+    assert "FileScan" not in _plan(counts)
