@@ -110,3 +110,9 @@ def test_category_switches_are_counted_once(spark, data_dir, monkeypatch):
     from readerpulse.plans import models
     counts = _given(monkeypatch, spark, data_dir, "category_transition_stationary", models, "stationary_shares")
     assert "FileScan" not in _plan(counts)
+
+
+def test_churn_scores_read_events_reduced_to_device_weeks(spark, data_dir, monkeypatch):
+    from readerpulse.plans import models
+    plan = _plan(_given(monkeypatch, spark, data_dir, "churn_propensity", models, "churn_propensity"))
+    assert "Expand" not in plan and "categories" not in plan
