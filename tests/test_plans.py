@@ -116,3 +116,9 @@ def test_churn_scores_read_events_reduced_to_device_weeks(spark, data_dir, monke
     from readerpulse.plans import models
     plan = _plan(_given(monkeypatch, spark, data_dir, "churn_propensity", models, "churn_propensity"))
     assert "Expand" not in plan and "categories" not in plan
+
+
+def test_recommendations_do_not_merge_event_copies(spark, data_dir, monkeypatch):
+    from readerpulse.plans import recommend
+    plan = _plan(_given(monkeypatch, spark, data_dir, "content_recommendations", recommend, "content_recommendations"))
+    assert "Exchange" not in plan
