@@ -122,3 +122,9 @@ def test_recommendations_do_not_merge_event_copies(spark, data_dir, monkeypatch)
     from readerpulse.plans import recommend
     plan = _plan(_given(monkeypatch, spark, data_dir, "content_recommendations", recommend, "content_recommendations"))
     assert "Exchange" not in plan
+
+
+def test_segments_join_counted_events_to_articles(spark, data_dir, monkeypatch):
+    from readerpulse.plans import models
+    rows = _given(monkeypatch, spark, data_dir, "engagement_segments", models, "engagement_segments")
+    assert {"n", "day"} <= set(rows.columns) and "timespent" in _plan(rows)
