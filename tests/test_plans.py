@@ -128,3 +128,10 @@ def test_segments_join_counted_events_to_articles(spark, data_dir, monkeypatch):
     from readerpulse.plans import models
     rows = _given(monkeypatch, spark, data_dir, "engagement_segments", models, "engagement_segments")
     assert {"n", "day"} <= set(rows.columns) and "timespent" in _plan(rows)
+
+
+def test_erasing_devices_builds_the_fact_from_stored_events(spark, data_dir, monkeypatch):
+    given, enrich = [], jobs.enrich
+    monkeypatch.setattr(jobs, "enrich", lambda *args: given.append(args) or enrich(*args))
+    jobs.erase_devices(spark, f"{data_dir}/sf0.001")
+    assert "Exchange" not in _plan(given[0][0])
