@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from readerpulse import jobs
+from readerpulse.functions.parsing import epoch_millis
 from readerpulse.lake import Lake
+from readerpulse.sources.tables import rows_of_files
 from tests.compare import same_rows
 
 
@@ -52,3 +54,21 @@ def test_single_steps(spark, folder):
     assert split.where(F.array_join("categories_array", "|") != F.col("categories")).count() == 0
     deduped = jobs.dedupe_by_key(spark, folder)
     assert deduped.count() == deduped.select("deviceid").distinct().count()
+
+
+def test_rows_of_files_prune_the_scan(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, None)], "n int, src_file string").write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    found = rows_of_files(raw, spark.createDataFrame([("b",), ("d",)], "src_file string"))
+    assert sorted(r.n for r in found.collect()) == [2, 4]
+    assert "GreaterThanOrEqual(src_file,b), LessThanOrEqual(src_file,d)" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_files(raw, raw.where("n > 5").select("src_file")).isEmpty()
+
+
+def test_whole_numbers_in_any_spelling(spark):
+    # Made-up texts: the number as Spark writes it, other spellings of it, and texts that are no whole number.
+    texts = {"12": 12, "-3": -3, "0": 0, "+5": 5, "007": 7, " 12\t": 12, "-0": 0, "9223372036854775807": 2**63 - 1, "9223372036854775808": None,
+             "12.0": None, "1e3": None, "": None, "1 2": None, "\x0012": None, "12L": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", epoch_millis("text").alias("number"))
+    assert {r.text: r.number for r in found.collect()} == texts
