@@ -10,8 +10,8 @@ import pytest
 from readerpulse import jobs
 from readerpulse.lake import Lake
 from readerpulse.plans import reading
-from readerpulse.schemas import raw_schema
-from readerpulse.streaming.events import DailyActiveStream, HourlyActivityStream, PlatformFunnelStream, SessionStream
+from readerpulse.schemas import CLEAN_USERS, raw_schema
+from readerpulse.streaming.events import EVENT_COLUMNS, DailyActiveStream, HourlyActivityStream, PlatformFunnelStream, SessionStream
 
 SCHEMA = "deviceid string, content_id string, eventname string, event_ts timestamp"
 
@@ -110,3 +110,18 @@ def test_streams_keep_no_growing_state(spark):
         stream.run_available()
         found = [r.asDict() for r in stream.result().collect()]
         assert sum(r.get("events", r.get("dau")) for r in found) == (7 if kind is DailyActiveStream else len(distinct))
+
+
+def test_stream_reports_shuffle_no_more_than_they_need(spark, tmp_path):
+    users = spark.createDataFrame([("a", "en", "x", "IOS", None, "c")], CLEAN_USERS)
+    funnel = PlatformFunnelStream(spark, f"{tmp_path}/none", f"{tmp_path}/funnel", users).report()
+    # Events are dealt out before copies drop out, so no task holds the events of its scan in memory.
+    assert "REPARTITION_BY_COL" in _plan(funnel)
+    sessions = SessionStream(spark, f"{tmp_path}/none", f"{tmp_path}/sessions")
+    sessions.rows.write(spark.createDataFrame([("a", "x", "1704103200000", "Shown")], EVENT_COLUMNS), 0)
+    # Of the two scans, the one that finds stretches of time reads no articles.
+    assert sorted("content_id" in s.split("\n")[0] for s in _plan(sessions.report()).split("ReadSchema:")[1:]) == [False, True]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
