@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import re
 import tempfile
 from collections import Counter
 
@@ -72,6 +73,11 @@ def test_related_articles_with_busy_devices(spark):
     assert [tuple(r) for r in sorted(found.collect())] == [("x", 1, "y", 3, 0.75), ("y", 1, "x", 3, 0.75)]
 
 
+def test_pairs_of_articles_are_counted_before_any_shuffle_of_them(spark):
+    plan = _plan(reading.related_articles(opened(spark, {"all": "xyzuv", "most": "xyzu", "c": "xy"})))
+    assert "Generate explode" in plan and not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
+
+
 @pytest.fixture
 def landing(spark):
     source, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="sessions-")
