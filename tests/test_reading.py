@@ -129,5 +129,13 @@ def test_stream_reports_shuffle_no_more_than_they_need(spark, tmp_path):
     assert sorted("content_id" in s.split("\n")[0] for s in _plan(sessions.report()).split("ReadSchema:")[1:]) == [False, True]
 
 
+def test_daily_stream_keeps_a_device_once_a_day(spark, tmp_path):
+    rows = [("a", c, str(1704067200000 + i), "1", "Opened", "f") for i, c in enumerate("xyz" * 5)]  # made up, all on one day
+    spark.createDataFrame(rows, raw_schema("Event")).coalesce(1).write.parquet(f"{tmp_path}/landed")
+    stream = DailyActiveStream(spark, f"{tmp_path}/landed", f"{tmp_path}/state")
+    stream.run_available()
+    assert stream.rows.read().count() == 1 and [r.dau for r in stream.result().collect()] == [1]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
