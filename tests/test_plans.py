@@ -135,3 +135,16 @@ def test_erasing_devices_builds_the_fact_from_stored_events(spark, data_dir, mon
     monkeypatch.setattr(jobs, "enrich", lambda *args: given.append(args) or enrich(*args))
     jobs.erase_devices(spark, f"{data_dir}/sf0.001")
     assert "Exchange" not in _plan(given[0][0])
+
+
+def test_events_meet_their_devices_without_another_shuffle(spark, data_dir, monkeypatch):
+    from readerpulse.lake import Lake
+    from readerpulse.operators import cleaning, enrich, joins
+    from tests.compare import same_rows
+    lake = Lake(spark, f"{data_dir}/odd")
+    expected = lake.fact(with_content=False).collect()
+    monkeypatch.setattr(joins, "measured_bytes", lambda df: 1 << 40)  # as if there were too many devices to broadcast
+    fact = enrich.enrich(cleaning.clean_events_by_device(lake.raw_events()), lake.users(), None)
+    # One shuffle of events, one to clean devices and one to bring them to the events.
+    assert _plan(fact).count("Exchange hashpartitioning") == 3
+    assert same_rows(fact.collect(), expected)
